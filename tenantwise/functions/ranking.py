@@ -32,3 +32,33 @@ def top_k(
     if k is not None:
         ranked = ranked.filter(F.col(rank_col) <= k)
     return ranked
+
+
+def sequence_numbers(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    partition_by: Sequence[str] = (),
+    col: str = "seq",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Exact 1-based position of every row in a total order, restarting per key.
+
+    Unlike a window over the key, no task ever holds a whole key's rows: the
+    rows are range-partitioned on (key, order), each range is numbered
+    locally, and each range adds the row count of the earlier ranges of its
+    key.  Only those counts (ranges x keys) are combined in one place.  The
+    order must be total, or equal rows may swap positions (they are then
+    identical in every ordering column).
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(k) for k in partition_by]
+    ranged = df.repartitionByRange(n, *keys, *order_by).withColumn("_range", F.spark_partition_id())
+    counts = ranged.groupBy("_range", *partition_by).agg(F.count(F.lit(1)).alias("_count"))
+    before = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1) \
+        if partition_by else Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0))).drop("_count")
+    local = Window.partitionBy("_range", *partition_by).orderBy(*order_by)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    out = numbered.join(offsets, ["_range", *partition_by], "inner")
+    return out.withColumn(col, (F.col("_offset") + F.col("_local")).cast("long")).drop("_range", "_local", "_offset")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantwise.operators import cleaning, dashboards, kpis, reports, views
+from tenantwise.operators import anomalies, cleaning, dashboards, forecast, kpis, reports, views
 from tenantwise.plans.warehouse import Warehouse
 
 
@@ -409,3 +409,71 @@ def at_risk_customers(spark: SparkSession, path: str) -> DataFrame:
 def avg_order_age(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     return reports.avg_order_age(_wh(spark, path), as_of)
 
+
+
+# ----------------------------------------------------------------- anomalies
+def revenue_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return anomalies.revenue_anomalies(_wh(spark, path))
+
+
+def expense_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return anomalies.expense_anomalies(_wh(spark, path))
+
+
+def cashflow_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return anomalies.cashflow_anomalies(_wh(spark, path))
+
+
+def marketing_quality_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return anomalies.marketing_quality_anomalies(_wh(spark, path))
+
+
+def all_anomalies(spark: SparkSession, path: str, detectors=anomalies.DEFAULT_DETECTORS) -> DataFrame:
+    return anomalies.all_anomalies(_wh(spark, path), detectors)
+
+
+def anomaly_summary(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return anomalies.anomaly_summary(wh, anomalies.all_anomalies(wh))
+
+
+def anomaly_quick_action(spark: SparkSession, path: str) -> DataFrame:
+    return anomalies.anomaly_quick_action(anomalies.all_anomalies(_wh(spark, path)))
+
+
+def recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return anomalies.recommendations(anomalies.all_anomalies(_wh(spark, path)))
+
+
+def explain_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return anomalies.explain_anomalies(anomalies.all_anomalies(_wh(spark, path)))
+
+
+def revenue_insight(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return anomalies.revenue_insight(wh, anomalies.all_anomalies(wh))
+
+
+# ----------------------------------------------------------------- forecasts
+def forecast_revenue(spark: SparkSession, path: str, days_ahead: int = 30) -> DataFrame:
+    return forecast.forecast_revenue(_wh(spark, path), days_ahead)
+
+
+def forecast_cashflow(spark: SparkSession, path: str, days_ahead: int = 30) -> DataFrame:
+    return forecast.forecast_cashflow(_wh(spark, path), days_ahead)
+
+
+def forecast_expenses(spark: SparkSession, path: str, months_ahead: int = 3) -> DataFrame:
+    return forecast.forecast_expenses(_wh(spark, path), months_ahead)
+
+
+def forecast_summary(spark: SparkSession, path: str, days_ahead: int = 30) -> DataFrame:
+    return forecast.forecast_summary(_wh(spark, path), days_ahead)
+
+
+def forecast_timeline(spark: SparkSession, path: str, days_ahead: int = 30) -> DataFrame:
+    return forecast.forecast_timeline(_wh(spark, path), days_ahead)
+
+
+def linear_fit(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.linear_fit(forecast.all_series(_wh(spark, path)))
