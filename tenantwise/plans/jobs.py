@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantwise.operators import anomalies, cleaning, dashboards, forecast, kpis, reports, views
+from tenantwise.operators import anomalies, cleaning, dashboards, forecast, kpis, quality, reports, views
+from tenantwise.plans import etl
 from tenantwise.plans.warehouse import Warehouse
+from tenantwise.sources import tenant_store
+from tenantwise.sources.schemas import RAW_TABLES
 
 
 def _wh(spark: SparkSession, path: str) -> Warehouse:
@@ -477,3 +480,49 @@ def forecast_timeline(spark: SparkSession, path: str, days_ahead: int = 30) -> D
 
 def linear_fit(spark: SparkSession, path: str) -> DataFrame:
     return forecast.linear_fit(forecast.all_series(_wh(spark, path)))
+
+
+# ---------------------------------------------------------- loading, uploads
+def _raw_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    return {name: wh.raw(name) for name in RAW_TABLES}
+
+
+def profile_tables(spark: SparkSession, path: str) -> DataFrame:
+    return quality.profile_tables(_raw_tables(_wh(spark, path)))
+
+
+def route_uploads(spark: SparkSession, path: str) -> DataFrame:
+    return quality.route_uploads(spark, quality.table_headers(_raw_tables(_wh(spark, path))))
+
+
+def ingest_upload(spark: SparkSession, path: str) -> DataFrame:
+    """Each tenant's expense rows judged as one finance upload (counts only; see etl.ingest_and_store)."""
+    return etl.ingest_uploads(_wh(spark, path).raw("expenses"), "finance")
+
+
+def replace_tenant_rows(spark: SparkSession, path: str, tenant: int = 1) -> DataFrame:
+    wh = _wh(spark, path)
+    batch = tenant_store.expense_batch_from_cash(wh.raw("cash_transactions"), tenant)
+    return tenant_store.replace_tenant_rows(wh.raw("expenses"), batch, tenant)
+
+
+def purge_tenant(spark: SparkSession, path: str, tenant: int = 1) -> DataFrame:
+    return tenant_store.purge_report(_raw_tables(_wh(spark, path)), tenant)
+
+
+def append_with_keys(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return tenant_store.expenses_as_cash(wh.raw("expenses"), wh.raw("cash_transactions"))
+
+
+TENANT_SQL_EXAMPLE = ("SELECT channel, SUM(line_total) AS revenue, COUNT(*) AS lines "
+                      "FROM fact_sales WHERE status = :status GROUP BY channel")
+
+
+def tenant_sql(spark: SparkSession, path: str, sql: str = TENANT_SQL_EXAMPLE, tenant: int = 1,
+               params=None) -> DataFrame:
+    return etl.tenant_sql(_wh(spark, path), sql, tenant, params if params is not None else {"status": "completed"})
+
+
+def run_etl(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return etl.run_etl(spark, path, target)
