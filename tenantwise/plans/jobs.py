@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantwise.operators import anomalies, cleaning, dashboards, forecast, kpis, quality, reports, views
+from tenantwise.operators import anomalies, approx, cleaning, dashboards, forecast, kpis, quality, questions, reports, views
 from tenantwise.plans import etl
 from tenantwise.plans.warehouse import Warehouse
+from tenantwise.session import scratch_dir
 from tenantwise.sources import tenant_store
-from tenantwise.sources.schemas import RAW_TABLES
+from tenantwise.streaming import daily_revenue, upload_ingest
+from tenantwise.sources.readers import read_table
+from tenantwise.sources.schemas import CONVERSATIONS_SCHEMA, RAW_TABLES
 
 
 def _wh(spark: SparkSession, path: str) -> Warehouse:
@@ -526,3 +529,48 @@ def tenant_sql(spark: SparkSession, path: str, sql: str = TENANT_SQL_EXAMPLE, te
 
 def run_etl(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     return etl.run_etl(spark, path, target)
+
+
+# ------------------------------------------------------ questions and alerts
+def classify_questions(spark: SparkSession, path: str) -> DataFrame:
+    return questions.classify_questions(read_table(spark, path, "conversations", schema=CONVERSATIONS_SCHEMA))
+
+
+def suggest_actions(spark: SparkSession, path: str) -> DataFrame:
+    return questions.suggest_actions(read_table(spark, path, "conversations", schema=CONVERSATIONS_SCHEMA))
+
+
+def summarise_results(spark: SparkSession, path: str) -> DataFrame:
+    """Each tenant's top products by revenue, summarised as one short text."""
+    wh = _wh(spark, path)
+    return questions.summarise_results(wh, kpis.kpi_top_products(wh), "products", "revenue", "product_name", "rank")
+
+
+def kpi_alerts(spark: SparkSession, path: str, period: str = "last_3_months", as_of=None) -> DataFrame:
+    return questions.kpi_alerts(_wh(spark, path), period, as_of)
+
+
+# ----------------------------------------------------------- large tenants
+def approx_active_customers(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_active_customers(_wh(spark, path))
+
+
+def approx_clv_tiers(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_clv_tiers(_wh(spark, path))
+
+
+# ----------------------------------------------------------------- streaming
+def _arriving(path: str, name: str) -> str:
+    """Stream source for a table's file: a pattern, since streams read folders or patterns."""
+    return f"{path.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_upload_ingest(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
+    return upload_ingest.run_upload_ingest(spark, _arriving(path, "expenses"),
+                                           state_dir or scratch_dir(spark, "upload-ingest"))
+
+
+def stream_daily_revenue(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
+    orders = read_table(spark, path, "shop_orders")
+    return daily_revenue.run_daily_revenue(spark, _arriving(path, "order_items"), orders,
+                                           state_dir or scratch_dir(spark, "daily-revenue"))

@@ -97,3 +97,6 @@ USERS_SCHEMA = _schema(
     ("user_id", L), ("company_id", L), ("full_name", S), ("email", S), ("role", S),
     ("created_at", S),
 )
+
+# Chat turns of the question assistant: one row per turn of a conversation.
+CONVERSATIONS_SCHEMA = _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S))
