@@ -9,8 +9,21 @@ parameters accept them as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tenantwise.operators import anomalies, approx, cleaning, dashboards, forecast, kpis, quality, questions, reports, views
+from pyspark.sql import functions as F
+
+from tenantwise.operators import (
+    anomalies,
+    approx,
+    cleaning,
+    dashboards,
+    forecast,
+    forest,
+    kpis,
+    quality,
+    questions,
+    reports,
+    views,
+)
 from tenantwise.plans import etl
 from tenantwise.plans.warehouse import Warehouse
 from tenantwise.session import scratch_dir
@@ -435,7 +448,12 @@ def marketing_quality_anomalies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def all_anomalies(spark: SparkSession, path: str, detectors=anomalies.DEFAULT_DETECTORS) -> DataFrame:
-    return anomalies.all_anomalies(_wh(spark, path), detectors)
+    wh = _wh(spark, path)
+    found = forest.isolation_forest_anomalies(wh) if "forest" in detectors else None
+    if found is not None:
+        found = found.select("company_id", "record_id", "domain", "type", "severity", "date", "value",
+                             "method", F.lit(None).cast("string").alias("unit"), "message")
+    return anomalies.all_anomalies(wh, detectors, found)
 
 
 def anomaly_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -574,3 +592,12 @@ def stream_daily_revenue(spark: SparkSession, path: str, state_dir: str | None =
     orders = read_table(spark, path, "shop_orders")
     return daily_revenue.run_daily_revenue(spark, _arriving(path, "order_items"), orders,
                                            state_dir or scratch_dir(spark, "daily-revenue"))
+
+
+# -------------------------------------------------------------------- forest
+def isolation_forest_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return forest.isolation_forest_anomalies(_wh(spark, path))
+
+
+def anomaly_attribution(spark: SparkSession, path: str) -> DataFrame:
+    return forest.anomaly_attribution(_wh(spark, path))
