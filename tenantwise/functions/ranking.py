@@ -62,3 +62,28 @@ def sequence_numbers(
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     out = numbered.join(offsets, ["_range", *partition_by], "inner")
     return out.withColumn(col, (F.col("_offset") + F.col("_local")).cast("long")).drop("_range", "_local", "_offset")
+
+
+def exact_percentiles(df: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact per-key percentiles with linear interpolation (position p x (n - 1)).
+
+    Values are ranked with ``sequence_numbers`` (range-partitioned, so a key
+    holding a third of the rows is spread over many tasks); only the two
+    order statistics around each wanted position are then fetched.  Returns
+    ``key, q`` where ``q`` is an array aligned with ``probs``.
+    """
+    vals = df.select(key, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = sequence_numbers(vals, [F.col("_v").asc()], [key], col="_seq")
+    sizes = vals.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    wanted = sizes.select(key, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
+    wanted = wanted.withColumn("_pos", F.col("_p") * (F.col("_n") - 1)).withColumns({
+        "_lo": F.floor("_pos").cast("long") + 1, "_hi": F.ceil("_pos").cast("long") + 1,
+        "_frac": F.col("_pos") - F.floor("_pos")})
+    needed = wanted.select(key, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_seq"))
+    picked = ranked.join(needed.distinct(), [key, "_seq"], "left_semi").select(key, "_seq", "_v")
+    lo = picked.withColumnsRenamed({"_seq": "_lo", "_v": "_vlo"})
+    hi = picked.withColumnsRenamed({"_seq": "_hi", "_v": "_vhi"})
+    q = (wanted.join(lo, [key, "_lo"]).join(hi, [key, "_hi"])
+         .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
+    return q.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_i", "_q"))).alias("_qs")) \
+        .select(key, F.transform("_qs", lambda s: s["_q"]).alias("q"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantwise.functions.money import money, pct, ratio, sum_money, zero_money
+from tenantwise.functions.ranking import exact_percentiles
 from tenantwise.plans.warehouse import Warehouse
 
 CLV_TIERS = ("Low", "Medium", "High", "VIP")
@@ -49,12 +50,13 @@ def v_customer_lifetime_value(wh: Warehouse) -> DataFrame:
     """Customer metrics with a value tier from the tenant's exact revenue quartiles.
 
     Quartiles interpolate linearly between order statistics (position
-    p x (n - 1)); NULL revenue counts as 0.  ``approx_clv_tiers`` is the
-    bounded-memory form for tenants too large for exact quartiles.
+    p x (n - 1)); NULL revenue counts as 0.  The order statistics come from
+    range-partitioned ranks, so no task holds a whole tenant;
+    ``approx_clv_tiers`` is the cheaper sketch-based form.
     """
     dc = wh.dim_customers
     value = F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0))
-    edges = dc.groupBy("company_id").agg(F.percentile(value, [0.25, 0.5, 0.75]).alias("q"))
+    edges = exact_percentiles(dc.withColumn("_value", value), "company_id", "_value", (0.25, 0.5, 0.75))
     j = dc.join(edges, "company_id", "left")
     return j.select("company_id", "customer_id", "segment", "total_orders", "total_revenue", "avg_order_value",
                     "repeat_flag", "churn_risk_score",

@@ -192,3 +192,15 @@ def test_adding_a_tenant_changes_no_other_tenant(spark):
 
 def test_raw_helper_keeps_schema(spark):
     assert raw(spark, "expenses", []).columns[0] == "expense_id"
+
+
+def test_exact_percentiles_match_spark_percentile(spark):
+    from tenantwise.functions.ranking import exact_percentiles
+    rnd = random.Random(11)
+    rows = [(0 if rnd.random() < 0.5 else rnd.randint(1, 4), float(rnd.randint(0, 40))) for _ in range(2000)]
+    rows += [(9, 5.0)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = {r.k: [round(x, 9) for x in r.q] for r in exact_percentiles(df, "k", "v", (0.25, 0.5, 0.75)).collect()}
+    want = {r.k: [round(x, 9) for x in r.q] for r in
+            df.groupBy("k").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q")).collect()}
+    assert got == want
