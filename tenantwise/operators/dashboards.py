@@ -273,7 +273,7 @@ def channel_revenue(wh: Warehouse, period: str | None = "last_3_months", as_of=N
 
 def top_products(wh: Warehouse, period: str | None = "last_3_months", as_of=None, k: int = 5) -> DataFrame:
     """Top product names by completed sales revenue within the period."""
-    s = filter_period(wh.fact_sales.filter(F.col("status") == "completed"), period, as_of, "order_date")
+    s = filter_period(wh.completed_sales, period, as_of, "order_date")
     per_id = s.groupBy("company_id", "product_id").agg(
         F.sum("quantity").alias("units"), F.sum("line_total").alias("rev"))
     named = per_id.join(wh.products.select("company_id", "product_id", "product_name"),
@@ -497,12 +497,12 @@ def service_category_revenue(wh: Warehouse, period: str | None = "last_3_months"
 # ------------------------------------------------------------------- global
 def global_revenue(wh: Warehouse) -> DataFrame:
     """Completed product sales revenue of all tenants together (one row)."""
-    return wh.fact_sales.filter(F.col("status") == "completed").agg(_sum0("line_total").alias("revenue"))
+    return wh.completed_sales.agg(_sum0("line_total").alias("revenue"))
 
 
 def global_top_products(wh: Warehouse, k: int = 5) -> DataFrame:
     """Product names with the most completed sales revenue across all tenants."""
-    per_id = wh.fact_sales.filter(F.col("status") == "completed").groupBy("company_id", "product_id") \
+    per_id = wh.completed_sales.groupBy("company_id", "product_id") \
         .agg(F.sum("line_total").alias("rev"))
     named = per_id.join(wh.products.select("company_id", "product_id", "product_name"),
                         ["company_id", "product_id"], "inner")

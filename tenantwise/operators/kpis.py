@@ -43,7 +43,7 @@ KPI_REGISTRY = {
 
 
 def _completed_sales(wh: Warehouse) -> DataFrame:
-    return wh.fact_sales.filter(F.col("status") == "completed")
+    return wh.completed_sales
 
 
 def _completed_bookings(wh: Warehouse) -> DataFrame:

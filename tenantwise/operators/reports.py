@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tenantwise.functions.dates import as_of_lit, year_month
 from tenantwise.functions.money import money, ratio, round_half_up, zero_money
 from tenantwise.functions.ranking import top_k
+from tenantwise.operators.cleaning import clean_orders
 from tenantwise.operators.dashboards import monthly_burn
 from tenantwise.plans.warehouse import Warehouse
 
 
 def _completed_orders(wh: Warehouse) -> DataFrame:
-    return wh.orders.filter(F.col("status") == "completed")
+    # raw 'completed' is exactly cleaned 'completed'; filtering raw rows lets the scan skip the rest
+    return clean_orders(wh.raw("shop_orders").filter(F.col("status") == "completed"))
 
 
 def order_revenue(wh: Warehouse) -> DataFrame:
@@ -34,7 +36,7 @@ def order_revenue(wh: Warehouse) -> DataFrame:
 def order_profit(wh: Warehouse) -> DataFrame:
     tenants = wh.orders.select("company_id").distinct()
     net = _completed_orders(wh).groupBy("company_id").agg(F.sum("net_amount").alias("net"))
-    lines = wh.fact_sales.filter(F.col("status") == "completed").groupBy("company_id").agg(
+    lines = wh.completed_sales.groupBy("company_id").agg(
         F.sum("gross_profit").alias("gp"), F.sum(F.col("quantity") * F.col("cost_price")).alias("cogs"))
     exp = wh.expenses.groupBy("company_id").agg(F.sum("amount").alias("exp"))
     j = tenants.join(net, "company_id", "left").join(lines, "company_id", "left").join(exp, "company_id", "left")
@@ -86,7 +88,7 @@ def top_customers_by_metrics(wh: Warehouse, k: int = 5) -> DataFrame:
 
 def best_selling_products(wh: Warehouse, form: str = "by_name", k: int = 5) -> DataFrame:
     """Products by units and sales value: by name over completed orders, or by id over all with a top k."""
-    lines = wh.fact_sales if form == "by_id" else wh.fact_sales.filter(F.col("status") == "completed")
+    lines = wh.fact_sales if form == "by_id" else wh.completed_sales
     per_id = lines.groupBy("company_id", "product_id").agg(
         F.sum("quantity").alias("units"), F.sum("line_total").alias("value"))
     j = per_id.join(wh.products.select("company_id", "product_id", "product_name"),

@@ -101,9 +101,19 @@ class Warehouse:
     def fact_sales(self) -> DataFrame:
         return star.fact_sales(self.order_items, self.orders)
 
+    @cached_property
+    def completed_sales(self) -> DataFrame:
+        """Sales lines of completed orders.
+
+        A cleaned status is 'completed' exactly when the raw one is, so the
+        filter is applied to the raw orders, where it reaches the scan.
+        """
+        raw_done = self.raw("shop_orders").filter(F.col("status") == "completed")
+        return star.fact_sales(self.order_items, cleaning.clean_orders(raw_done))
+
     @cached_property
     def ledger(self) -> DataFrame:
-        return star.revenue_ledger(self.fact_sales, self.bookings)
+        return star.revenue_ledger(self.completed_sales, self.bookings)
 
     @cached_property
     def fact_marketing(self) -> DataFrame:
