@@ -54,10 +54,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     machine-local folder would be lost with its executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if current:
-        sc.setCheckpointDir(current)
-        return current
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(named)
+        return named
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for cluster runs")
     local = tempfile.mkdtemp(prefix="tenantwise-ckpt-")
