@@ -18,12 +18,28 @@ from tenantwise.llm.common import text_slices
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Encoded pieces and checked pairs that a worker remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def pieces_of(text: str) -> list[str]:
-    """What white space parts in a text; no token of the supported tokenizers reaches across it."""
-    return [p for p in SPACE.split(text) if p] if SEPARATORS.search(text) else text.split()
+    """What white space parts in a text: no token reaches across it.
+
+    Latin-1 texts are lowered first: their tokens are the same, and there are
+    fewer distinct pieces.
+    """
+    if SEPARATORS.search(text):
+        return [p for p in SPACE.split(text) if p]
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text.split()
+    return text.split() if "<|" in text else text.lower().split()
+
+
+def stem_of(piece: str) -> str | None:
+    """The word of a piece that is a word, or one with a comma or full stop behind it."""
+    stem = piece[:-1] if piece[-1] in ".," else piece
+    return stem if stem.isalpha() and (stem.isascii() or stem.lower().isalpha()) else None
 
 
 def byte_letters() -> list[str]:
@@ -132,8 +148,8 @@ class PrefixTrieEncoder:
 
     def words_of(self, piece: str) -> list[tuple[str, bool]]:
         """The words of a piece without white space, in byte letters; True marks special tokens, which stay as written."""
-        if piece.isascii() and piece.isalpha():
-            return [(piece.lower(), False)]
+        if piece.isascii() and (stem := stem_of(piece)):
+            return [(stem.lower(), False)] if len(stem) == len(piece) else [(stem.lower(), False), (piece[-1], False)]
         words: list[tuple[str, bool]] = []
         for i, part in enumerate(self.special_pattern.split(piece) if self.special_pattern else [piece]):
             if i % 2:

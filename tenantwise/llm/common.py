@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tenantwise.session import scratch_dir
 
 #: Text that is taken apart at once, so that a worker's memory doesn't follow the size of Arrow's batches.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

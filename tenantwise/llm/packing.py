@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantwise.llm.bpe import REMEMBERED, pieces_of
+from tenantwise.llm.bpe import REMEMBERED, pieces_of, stem_of
 from tenantwise.llm.common import saved, text_slices
 
 
@@ -73,11 +74,17 @@ def plan_windows(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
-_words: dict[str, tuple] = {}
+#: Words that the tokenizers library gets at once.
+PORTION = 20_000
+_words: dict[str, _PieceIds] = {}
 
 
 class _PieceIds:
-    """Token ids of white-space-free pieces, each encoded once by the tokenizers library."""
+    """Token ids of texts by the tokenizers library, which gets each distinct word once.
+
+    A piece between white space is mostly a word, or a word and a comma or
+    full stop; other pieces count as words of their own.
+    """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -85,28 +92,67 @@ class _PieceIds:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
+        self.plain = bool(suffix) and all(len(m) == 1 for m in self.marks.values())
         self.clear()
 
     def clear(self) -> None:
-        self.at: dict[str, int] = {}
+        self.forget_pieces()
+        self.number: dict[str, int] = {}  # words
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def forget_pieces(self) -> None:
+        self.at: dict[str, int] = {}
+        self.word, self.mark = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of each piece: its word's number, and its mark's id or -1
+
+    def learn(self, pieces: list[str]) -> None:
+        stems = [stem_of(p) if self.plain else None for p in pieces]
+        new = {p if s is None else s: s is not None for p, s in zip(pieces, stems, strict=True)}
+        new = {w: plain for w, plain in new.items() if w not in self.number}
+        sizes, ids = [], [self.ids]
+        line, others = ([w for w, plain in new.items() if plain is kind] for kind in (True, False))
+        for first in range(0, len(line), PORTION):  # each word's last token ends it, so they can go in one text
+            portion = line[first : first + PORTION]
+            coded = np.array(self.tokenizer.encode(" ".join(portion), add_special_tokens=False).ids, np.uint32)
+            sizes.append(np.diff(np.flatnonzero(self.ends[coded]), prepend=-1))
+            ids.append(coded)
+            if len(sizes[-1]) != len(portion):
+                raise ValueError("the tokenizer parts a word of letters in two")
+        for first in range(0, len(others), PORTION):
+            coded = [e.ids for e in self.tokenizer.encode_batch_fast(others[first : first + PORTION], add_special_tokens=False)]
+            sizes.append(np.array([len(c) for c in coded]))
+            ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
+        self.number.update(zip([*line, *others], range(len(self.number), len(self.number) + len(new)), strict=True))
+        if new:
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+            self.ids = np.concatenate(ids)
+        self.at.update(zip(pieces, range(len(self.at), len(self.at) + len(pieces)), strict=True))
+        word = [self.number[p if s is None else s] for p, s in zip(pieces, stems, strict=True)]
+        mark = [-1 if s is None or len(s) == len(p) else self.marks[p[-1]][0] for p, s in zip(pieces, stems, strict=True)]
+        self.word, self.mark = np.concatenate([self.word, np.array(word, np.int64)]), np.concatenate([self.mark, np.array(mark, np.int64)])
+
     def of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and where each text's begin."""
-        new = list(set().union(*texts) - self.at.keys())
+        new = set().union(*texts) - self.at.keys()
         if len(self.at) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(set().union(*texts))
+            self.forget_pieces()
+            new = set().union(*texts)
+            if len(self.number) > REMEMBERED:
+                self.clear()
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.at.update(zip(new, range(len(self.at), len(self.at) + len(new)), strict=True))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(c) for c in coded])])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for c in coded for i in c), np.uint32)])
-        at = self.at
-        rows = np.fromiter((at[p] for pieces in texts for p in pieces), np.int64)
-        sizes = self.starts[rows + 1] - self.starts[rows]
-        ends = np.cumsum(sizes)
-        flat = self.ids[np.repeat(self.starts[rows] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+            self.learn(list(new))
+        rows = np.fromiter(map(self.at.__getitem__, chain.from_iterable(texts)), np.int64)
+        word, mark = self.word[rows], self.mark[rows]
+        own = self.starts[word + 1] - self.starts[word]
+        ends = np.cumsum(own + (mark >= 0))
+        flat, marked = np.empty(ends[-1] if len(ends) else 0, np.uint32), np.zeros(ends[-1] if len(ends) else 0, bool)
+        marked[ends[mark >= 0] - 1] = True
+        flat[marked] = mark[mark >= 0]
+        until = np.cumsum(own)
+        flat[~marked] = self.ids[np.repeat(self.starts[word] - until + own, own) + np.arange(until[-1] if len(until) else 0)]
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)]
         return flat, bounds
 
