@@ -17,8 +17,8 @@ from tenantwise.llm.common import text_slices
 #: White space as the tokenizer files mean it.  Python's own split() also parts text at U+001C to U+001F.
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-#: Encoded pieces and checked pairs that a worker remembers; beyond that it starts anew.
-REMEMBERED = 300_000
+#: Encoded pieces, and checked pairs, that a worker remembers; beyond that it starts anew.
+REMEMBERED = 400_000
 
 
 def pieces_of(text: str) -> list[str]:
@@ -71,7 +71,6 @@ class PrefixTrieEncoder:
         self.word_pattern = regex.compile(split)
         self.hidden = {b: letter for b, letter in enumerate(byte_letters()) if ord(letter) != b}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[str]] = {}
         #: Lengths of the tokens with these last two letters, longest first; by whether the word ends there.
         self.sizes: tuple[dict[str, list[int]], dict[str, list[int]]] = {}, {}
         for token in model["vocab"]:
@@ -106,16 +105,6 @@ class PrefixTrieEncoder:
             known = self.pairs[before, token] = self.merged(self.symbols(before) + self.symbols(token)) == [before, token]
         return known
 
-    def last_token(self, tail: str, last: list[str], final: bool) -> str:
-        """The last token of the prefix that ends in ``tail``; last: those of all shorter prefixes."""
-        for size in self.sizes[final].get(tail[-2:], (1,)):
-            if size <= len(tail):
-                token = tail[-size:] + self.end if final else tail[-size:]
-                before = last[-size]
-                if token in self.ids and (not before or self.follows(before, token)):
-                    return token
-        raise ValueError(f"the vocabulary has no token for {tail[-1:]!r}")
-
     def encode_words(self, words: Iterable[str]) -> dict[str, list[str]]:
         """Tokens of each distinct word, written in byte letters."""
         trie: dict = {}
@@ -125,22 +114,37 @@ class PrefixTrieEncoder:
                 node = node.setdefault(letter, {})
             node[""] = word  # ends here
         found: dict[str, list[str]] = {}
-        last, tails, longest = [""], [""], self.longest
+        last, tails, longest, end, ids, known, one = [""], [""], self.longest, self.end, self.ids, self.pairs, (1,)
+
+        def last_token(final: bool) -> str:
+            """The one suffix of the prefix that is a token and may follow the tokens before it."""
+            for size in self.sizes[final].get(tail[-2:], one):
+                if size < depth + 1:
+                    token = tail[-size:] + end if final else tail[-size:]
+                    if token in ids:
+                        before = last[-size]
+                        if not before or (follows if (follows := known.get((before, token))) is not None else self.follows(before, token)):
+                            return token
+            raise ValueError(f"the vocabulary has no token for {tail[-1:]!r}")
+
         waiting = [(node, 1, letter) for letter, node in trie.items()]
         while waiting:
             node, depth, letter = waiting.pop()
-            del last[depth:], tails[depth:]
-            tail = (tails[-1] + letter)[-longest:]
+            if len(last) > depth:
+                del last[depth:], tails[depth:]
+            tail = tails[-1] + letter
+            if depth > longest:
+                tail = tail[-longest:]
             word = node.pop("", None)
             if word is not None:
-                token = self.last_token(tail, last, True)
-                tokens, at = [token], depth - len(token) + len(self.end)
+                token = last_token(True)
+                tokens, at = [token], depth - len(token) + len(end)
                 while at:
                     tokens.append(last[at])
                     at -= len(last[at])
                 found[word] = tokens[::-1]
             if node:
-                last.append(self.last_token(tail, last, False))
+                last.append(last_token(False))
                 tails.append(tail)
                 depth += 1
                 waiting += [(below, depth, x) for x, below in node.items()]
@@ -165,24 +169,43 @@ class PrefixTrieEncoder:
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, list[str]]:
         """Tokens of each piece, as the vocabulary writes them."""
         parted = {p: self.words_of(p) for p in pieces}
-        new = {w for words in parted.values() for w, special in words if not special} - self.words.keys()
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words = {}
-            new = {w for words in parted.values() for w, special in words if not special}
-        self.words |= self.encode_words(new)
-        return {p: [t for w, special in words for t in ([w] if special else self.words[w])] for p, words in parted.items()}
+        known = self.encode_words({w for words in parted.values() for w, special in words if not special})
+        return {p: [t for w, special in words for t in ([w] if special else known[w])] for p, words in parted.items()}
 
 
-_encoders: dict[str, tuple[PrefixTrieEncoder, dict[str, tuple[int, str, str]]]] = {}
+class _Known:
+    """Ids and token texts of the pieces that a worker has met."""
 
-
-def _encoder(spec: str) -> tuple[PrefixTrieEncoder, dict[str, tuple[int, str, str]]]:
-    """One encoder for each worker process, with what it has encoded: tokens, ids and token texts of each piece."""
+    def __init__(self, spec: str):
+        self.encoder = PrefixTrieEncoder(spec)
+        self.ids: dict[str, str] = {}
+        self.tokens: dict[str, str] = {}
+
+    def learn(self, texts: list[list[str]]) -> None:
+        present = set().union(*texts)
+        new = present - self.ids.keys()
+        if len(self.ids) + len(new) > REMEMBERED:  # what these texts have too is common
+            self.ids, self.tokens = ({p: known[p] for p in present & known.keys()} for known in (self.ids, self.tokens))
+        marked = [p for p in new if p[-1] in ".," and stem_of(p)]
+        whole = ({".", ","} | new.difference(marked) | {p[:-1] for p in marked}) - self.ids.keys()
+        for piece, tokens in self.encoder.encode_pieces(whole).items():
+            self.ids[piece] = " ".join([str(self.encoder.ids[t]) for t in tokens])
+            self.tokens[piece] = " ".join(tokens)
+        for p in marked:  # a mark behind a word is a token of its own
+            self.ids[p] = f"{self.ids[p[:-1]]} {self.ids[p[-1]]}"
+            self.tokens[p] = f"{self.tokens[p[:-1]]} {self.tokens[p[-1]]}"
+
+
+_workers: dict[str, _Known] = {}
+
+
+def _known(spec: str) -> _Known:
+    """What this worker process knows of a tokenizer."""
     name = hashlib.sha256(spec.encode()).hexdigest()
-    if name not in _encoders:
-        _encoders.clear()
-        _encoders[name] = PrefixTrieEncoder(spec), {}
-    return _encoders[name]
+    if name not in _workers:
+        _workers.clear()
+        _workers[name] = _Known(spec)
+    return _workers[name]
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,20 +237,15 @@ def encoded_parts(docs: DataFrame, tokenizer: str, key: str, text: str, shown):
         spec = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary: a few MB whatever the corpus
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = _encoder(spec.value)
+        known = _known(spec.value)
         gc.disable()  # millions of small objects and no cycles among them
         for part in text_slices(batches, text):
             texts = [pieces_of(t or "") for t in part.column(text).to_pylist()]
-            new = set().union(*texts) - known.keys()
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = set().union(*texts)
-            for piece, tokens in encoder.encode_pieces(new).items():
-                known[piece] = len(tokens), " ".join([str(encoder.ids[t]) for t in tokens]), " ".join(tokens)
+            known.learn(texts)
             rows = []
             for pieces in texts:
-                got = [known[p] for p in pieces]
-                rows.append((sum([g[0] for g in got]), *shown(" ".join([g[1] for g in got]), " ".join([g[2] for g in got]))))
+                ids = " ".join(map(known.ids.__getitem__, pieces))
+                rows.append((ids.count(" ") + 1 if ids else 0, *shown(ids, " ".join(map(known.tokens.__getitem__, pieces)))))
             n, a, b = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([part.column(key), pa.array(n, pa.int64()), pa.array(a, pa.string()), pa.array(b, pa.string())], ["a", "b", "c", "d"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -12,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantwise.llm.bpe import REMEMBERED, pieces_of, stem_of
+from tenantwise.llm.bpe import pieces_of, stem_of
 from tenantwise.llm.common import saved, text_slices
 
 
@@ -76,6 +77,8 @@ def plan_windows(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 #: Words that the tokenizers library gets at once.
 PORTION = 20_000
+#: Pieces that a worker remembers; beyond that it starts anew.
+REMEMBERED = 500_000
 _words: dict[str, _PieceIds] = {}
 
 
@@ -92,11 +95,12 @@ class _PieceIds:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
+        marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
+        self.marks = {m: ids[0] for m, ids in marks.items()}
         suffix = self.tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
-        self.plain = bool(suffix) and all(len(m) == 1 for m in self.marks.values())
+        self.plain = bool(suffix) and all(len(ids) == 1 for ids in marks.values())
         self.clear()
 
     def clear(self) -> None:
@@ -109,11 +113,10 @@ class _PieceIds:
         self.word, self.mark = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of each piece: its word's number, and its mark's id or -1
 
     def learn(self, pieces: list[str]) -> None:
-        stems = [stem_of(p) if self.plain else None for p in pieces]
-        new = {p if s is None else s: s is not None for p, s in zip(pieces, stems, strict=True)}
-        new = {w: plain for w, plain in new.items() if w not in self.number}
+        stems = [stem_of(p) or p for p in pieces] if self.plain else pieces
+        new = [w for w in set(stems) if w not in self.number]
         sizes, ids = [], [self.ids]
-        line, others = ([w for w, plain in new.items() if plain is kind] for kind in (True, False))
+        line, others = ([w for w in new if (self.plain and w.isalpha() and stem_of(w) == w) is kind] for kind in (True, False))
         for first in range(0, len(line), PORTION):  # each word's last token ends it, so they can go in one text
             portion = line[first : first + PORTION]
             coded = np.array(self.tokenizer.encode(" ".join(portion), add_special_tokens=False).ids, np.uint32)
@@ -130,9 +133,9 @@ class _PieceIds:
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
             self.ids = np.concatenate(ids)
         self.at.update(zip(pieces, range(len(self.at), len(self.at) + len(pieces)), strict=True))
-        word = [self.number[p if s is None else s] for p, s in zip(pieces, stems, strict=True)]
-        mark = [-1 if s is None or len(s) == len(p) else self.marks[p[-1]][0] for p, s in zip(pieces, stems, strict=True)]
-        self.word, self.mark = np.concatenate([self.word, np.array(word, np.int64)]), np.concatenate([self.mark, np.array(mark, np.int64)])
+        word = np.fromiter(map(self.number.__getitem__, stems), np.int64, len(stems))
+        mark = [-1 if len(s) == len(p) else self.marks[p[-1]] for p, s in zip(pieces, stems, strict=True)]
+        self.word, self.mark = np.concatenate([self.word, word]), np.concatenate([self.mark, np.array(mark, np.int64)])
 
     def of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and where each text's begin."""
@@ -171,6 +174,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, k
         if tokenizer not in _words:
             _words.clear()
             _words[tokenizer] = _PieceIds(spec.value)
+        gc.disable()  # millions of small objects and no cycles among them
         seen, part_id = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for part in text_slices(batches, text):
             ids, bounds = _words[tokenizer].of([pieces_of(t or "") for t in part.column(text).to_pylist()])
