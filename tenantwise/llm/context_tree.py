@@ -94,12 +94,21 @@ def weighted_model(counts: np.ndarray) -> np.ndarray:
 def train_context_tree(docs: DataFrame, text: str = "text") -> np.ndarray:
     """The model of all texts of ``docs``; its size is CONTEXTS * 256 numbers whatever the corpus."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS * 256, np.int64)
+        total, size = np.zeros(CONTEXTS * 256, np.uint32), 0
+
+        def counted() -> pa.RecordBatch:
+            some = np.flatnonzero(total)
+            return pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["place", "n"])
+
         for part in text_slices(batches, text):
-            where, n = np.unique(context_bytes([(t or "").encode().lower() for t in part.column(text).to_pylist()])[0], return_counts=True)
-            total[where] += n
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["place", "n"])
+            places = context_bytes([(t or "").encode().lower() for t in part.column(text).to_pylist()])[0]
+            if size + len(places) >= 1 << 32:  # more than one counter can hold
+                yield counted()
+                total[:], size = 0, 0
+            where, n = np.unique(places, return_counts=True)
+            total[where] += n.astype(np.uint32)
+            size += len(places)
+        yield counted()
 
     counts = docs.select(text).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(CONTEXTS * 256, np.int64)
@@ -134,11 +143,14 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
         def row() -> pa.RecordBatch:
             used = [x for x, own in zip(lines, learned, strict=True) if own]
-            times = np.bincount(np.concatenate(used), minlength=len(words)) if used else np.zeros(len(words), np.int64)
+            times = np.zeros(len(words), np.int64)
+            for x in used:
+                np.add.at(times, x, 1)
+            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             columns = {
                 "part": pa.array([part_id << 32 | number], pa.int64()), "keys": pa.array([keys], pa.list_(rows_key)), "learned": pa.array([learned], pa.list_(pa.bool_())),
-                "sizes": pa.array([[len(x) for x in lines]], pa.list_(pa.int64())), "line": pa.array([np.concatenate(lines).astype("<i4").tobytes()], pa.binary()),
-                "scores": pa.array([np.concatenate(scores)], pa.list_(pa.float64())), "words": pa.array([[w.decode() for w in words]], pa.list_(pa.string())), "times": pa.array([times.astype(np.int64)], pa.list_(pa.int64())),
+                "sizes": pa.array([[len(x) for x in lines]], pa.list_(pa.int64())), "line": pa.array([np.concatenate(lines).tobytes()], pa.binary()),
+                "scores": one(pa.array(np.concatenate(scores))), "words": one(pa.array(list(words), pa.binary()).cast(pa.string())), "times": one(pa.array(times)),
             }
             return pa.RecordBatch.from_pydict(columns)
 
@@ -152,7 +164,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
                 for w in own:
                     if w not in words:
                         words[w] = len(words)
-                lines.append(np.fromiter(map(words.__getitem__, own), np.int64, len(own)))
+                lines.append(np.fromiter(map(words.__getitem__, own), "<i4", len(own)))
                 size += len(t)
             keys += part.column("key").to_pylist()
             learned += [not h for h in part.column("held_out").to_pylist()]
