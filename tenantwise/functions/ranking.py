@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantwise.session import scratch_dir
+
 
 def top_k(
     df: DataFrame,
@@ -46,22 +48,29 @@ def sequence_numbers(
     Unlike a window over the key, no task ever holds a whole key's rows: the
     rows are range-partitioned on (key, order), each range is numbered
     locally, and each range adds the row count of the earlier ranges of its
-    key.  Only those counts (ranges x keys) are combined in one place.  The
-    order must be total, or equal rows may swap positions (they are then
-    identical in every ordering column).
+    key.  Only those counts (ranges x keys) are combined in one place.
+
+    Range boundaries are sampled anew by every run of the shuffle, so the
+    rows are written once with their range, and both counts and positions
+    come from what was written.  Rows that are equal in the order are told
+    apart by a number, which also spreads them over several ranges.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k) for k in partition_by]
-    ranged = df.repartitionByRange(n, *keys, *order_by).withColumn("_range", F.spark_partition_id())
+    path = scratch_dir(spark, "ranges")
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n, *keys, *order_by, "_tie")
+              .withColumn("_range", F.spark_partition_id()))
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_range", *partition_by).agg(F.count(F.lit(1)).alias("_count"))
     before = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1) \
         if partition_by else Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0))).drop("_count")
-    local = Window.partitionBy("_range", *partition_by).orderBy(*order_by)
+    local = Window.partitionBy("_range", *partition_by).orderBy(*order_by, "_tie")
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     out = numbered.join(offsets, ["_range", *partition_by], "inner")
-    return out.withColumn(col, (F.col("_offset") + F.col("_local")).cast("long")).drop("_range", "_local", "_offset")
+    return out.withColumn(col, (F.col("_offset") + F.col("_local")).cast("long")).drop("_range", "_local", "_offset", "_tie")
 
 
 def exact_percentiles(df: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:

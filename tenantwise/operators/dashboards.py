@@ -117,10 +117,10 @@ def monthly_burn(wh: Warehouse, months: int = 3) -> DataFrame:
 
 def finance_kpis(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Finance headline: period revenue, expenses, profits and margin; cash, burn, runway."""
-    ledger = filter_period(wh.ledger, period, as_of)
+    ledger = filter_period(wh.during(period, as_of).ledger, period, as_of)
     rev = ledger.groupBy("company_id").agg(
         F.sum("line_total").alias("total_revenue"), F.sum("gross_profit").alias("gross_profit"))
-    exp = (_in_period(wh.expenses, "date", period, as_of, is_date=True)
+    exp = (_in_period(wh.during(period, as_of).expenses, "date", period, as_of, is_date=True)
            .groupBy("company_id").agg(F.sum("amount").alias("total_expenses")))
     cash = cash_in_bank(wh)
     burn = monthly_burn(wh)
@@ -146,10 +146,10 @@ def finance_kpis(wh: Warehouse, period: str | None = "last_3_months", as_of=None
 
 def monthly_profit_trend(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Revenue, expenses and profit per month that has revenue (expense-only months vanish)."""
-    rev = (filter_period(wh.ledger, period, as_of).filter(F.col("txn_date").isNotNull())
+    rev = (filter_period(wh.during(period, as_of).ledger, period, as_of).filter(F.col("txn_date").isNotNull())
            .groupBy("company_id", month_start("txn_date").alias("month_start"))
            .agg(F.sum("line_total").alias("revenue")))
-    exp = (_in_period(wh.expenses, "date", period, as_of, is_date=True).filter(F.col("date").isNotNull())
+    exp = (_in_period(wh.during(period, as_of).expenses, "date", period, as_of, is_date=True).filter(F.col("date").isNotNull())
            .groupBy("company_id", month_start("date").alias("month_start"))
            .agg(F.sum("amount").alias("expenses")))
     j = rev.join(exp, ["company_id", "month_start"], "left")
@@ -165,7 +165,7 @@ def monthly_profit_trend(wh: Warehouse, period: str | None = "last_3_months", as
 
 def expense_breakdown(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Expenses per category within the period, largest first."""
-    agg = (_in_period(wh.expenses, "date", period, as_of, is_date=True)
+    agg = (_in_period(wh.during(period, as_of).expenses, "date", period, as_of, is_date=True)
            .groupBy("company_id", F.col("expense_category").alias("category"))
            .agg(_plain_sum("amount").alias("amount")))
     ranked = top_k(agg, ["company_id"], [F.col("amount").desc_nulls_last(), F.col("category").asc_nulls_last()], None)
@@ -180,7 +180,7 @@ def cash_trend(wh: Warehouse, period: str | None = "last_3_months", as_of=None,
     then summed over just the timestamps those rows reach, which are the only
     ones at or before the k-th movement.
     """
-    moves = _in_period(wh.transactions, "date", period, as_of, is_date=False) \
+    moves = _in_period(wh.during(period, as_of).transactions, "date", period, as_of, is_date=False) \
         .filter(F.col("date").isNotNull()) \
         .select("company_id", "transaction_id", "date", "signed_amount")
     first = top_k(moves, ["company_id"], [F.col("date").asc(), F.col("transaction_id").asc()], k)
@@ -221,7 +221,7 @@ def revenue_trend(wh: Warehouse, as_of=None) -> DataFrame:
 
 def customer_activity(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Distinct buying customers and those with more than one ledger row."""
-    rows = filter_period(wh.ledger, period, as_of).filter(F.col("customer_id").isNotNull())
+    rows = filter_period(wh.during(period, as_of).ledger, period, as_of).filter(F.col("customer_id").isNotNull())
     per_customer = rows.groupBy("company_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
     agg = per_customer.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("active_customers"),
@@ -234,13 +234,13 @@ def customer_activity(wh: Warehouse, period: str | None = "last_3_months", as_of
 
 def sales_kpis(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Sales headline: completed lines and bookings, returns, revenue split, value, return rate."""
-    s = filter_period(wh.fact_sales, period, as_of, date_col="order_date")
+    s = filter_period(wh.during(period, as_of).fact_sales, period, as_of, date_col="order_date")
     sales = s.groupBy("company_id").agg(
         F.count_if(F.col("status") == "completed").alias("product_lines"),
         F.count_if(F.col("status") == "returned").alias("returned_orders"),
         F.sum(F.when(F.col("status") == "completed", F.col("line_total"))).alias("product_revenue"),
     )
-    b = _in_period(wh.bookings.filter(F.col("status") == "completed"), "booking_date", period, as_of, True)
+    b = _in_period(wh.during(period, as_of).bookings.filter(F.col("status") == "completed"), "booking_date", period, as_of, True)
     book = b.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("bookings"), F.sum("line_total").alias("service_revenue"))
     j = (_tenants_with(wh, "has_sales").join(sales, "company_id", "left").join(book, "company_id", "left"))
@@ -266,14 +266,14 @@ def sales_kpis(wh: Warehouse, period: str | None = "last_3_months", as_of=None)
 
 def channel_revenue(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Ledger revenue and row count per channel within the period, sales and bookings together."""
-    return (filter_period(wh.ledger, period, as_of)
+    return (filter_period(wh.during(period, as_of).ledger, period, as_of)
             .groupBy("company_id", "channel")
             .agg(_plain_sum("line_total").alias("revenue"), F.count(F.lit(1)).alias("orders")))
 
 
 def top_products(wh: Warehouse, period: str | None = "last_3_months", as_of=None, k: int = 5) -> DataFrame:
     """Top product names by completed sales revenue within the period."""
-    s = filter_period(wh.completed_sales, period, as_of, "order_date")
+    s = filter_period(wh.during(period, as_of).completed_sales, period, as_of, "order_date")
     per_id = s.groupBy("company_id", "product_id").agg(
         F.sum("quantity").alias("units"), F.sum("line_total").alias("rev"))
     named = per_id.join(wh.products.select("company_id", "product_id", "product_name"),
@@ -287,7 +287,7 @@ def top_products(wh: Warehouse, period: str | None = "last_3_months", as_of=None
 def top_services(wh: Warehouse, period: str | None = "last_3_months", as_of=None,
                  with_category: bool = False, k: int = 5) -> DataFrame:
     """Top service names (optionally split by category) by completed booking revenue."""
-    b = _in_period(wh.bookings.filter(F.col("status") == "completed"), "booking_date", period, as_of, True)
+    b = _in_period(wh.during(period, as_of).bookings.filter(F.col("status") == "completed"), "booking_date", period, as_of, True)
     per_id = b.groupBy("company_id", "service_id").agg(
         F.sum("sessions").alias("sess"), F.sum("line_total").alias("rev"))
     named = per_id.join(wh.services.select("company_id", "service_id", "service_name", "category"),
@@ -302,7 +302,7 @@ def top_services(wh: Warehouse, period: str | None = "last_3_months", as_of=None
 
 def monthly_revenue(wh: Warehouse, period: str | None = "last_3_months", as_of=None, source: str = "all") -> DataFrame:
     """Ledger revenue per calendar month within the period; source 'services' for bookings only."""
-    rows = filter_period(wh.ledger, period, as_of).filter(F.col("txn_date").isNotNull())
+    rows = filter_period(wh.during(period, as_of).ledger, period, as_of).filter(F.col("txn_date").isNotNull())
     if source == "services":
         rows = rows.filter(F.col("source") == "services")
     agg = rows.groupBy("company_id", month_start("txn_date").alias("month_start")).agg(
@@ -342,7 +342,7 @@ def campaign_performance(wh: Warehouse) -> DataFrame:
 
 def spend_trend(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Monthly marketing spend and attributed revenue within the period."""
-    rows = _in_period(wh.fact_marketing, "date", period, as_of, True).filter(F.col("date").isNotNull())
+    rows = _in_period(wh.during(period, as_of).fact_marketing, "date", period, as_of, True).filter(F.col("date").isNotNull())
     agg = rows.groupBy("company_id", month_start("date").alias("month_start")).agg(
         _plain_sum("spend").alias("spend"), _plain_sum("revenue_attributed").alias("revenue"))
     return agg.select("company_id", "month_start", month_label("month_start").alias("month"), "spend", "revenue")
@@ -479,14 +479,14 @@ def service_kpis(wh: Warehouse, period: str | None = "last_3_months", as_of=None
 
 def service_channel_revenue(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Completed booking revenue and count per channel within the period."""
-    b = _in_period(wh.bookings.filter(F.col("status") == "completed"), "booking_date", period, as_of, True)
+    b = _in_period(wh.during(period, as_of).bookings.filter(F.col("status") == "completed"), "booking_date", period, as_of, True)
     return b.groupBy("company_id", "channel").agg(
         _plain_sum("line_total").alias("revenue"), F.count(F.lit(1)).alias("bookings"))
 
 
 def service_category_revenue(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Completed booking revenue and count per service category within the period."""
-    b = _in_period(wh.bookings.filter(F.col("status") == "completed"), "booking_date", period, as_of, True)
+    b = _in_period(wh.during(period, as_of).bookings.filter(F.col("status") == "completed"), "booking_date", period, as_of, True)
     per_id = b.groupBy("company_id", "service_id").agg(
         F.sum("line_total").alias("rev"), F.count(F.lit(1)).alias("n"))
     j = per_id.join(wh.services.select("company_id", "service_id", "category"), ["company_id", "service_id"], "inner")

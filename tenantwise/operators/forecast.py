@@ -82,12 +82,14 @@ def fit_lines(kept: DataFrame) -> DataFrame:
     sums = kept.groupBy(*KEYS).agg(
         F.count(F.lit(1)).cast("int").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.min("y").alias("y_min"), (F.min("y") == F.max("y")).alias("constant"),
         F.max("date").alias("last_date"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom == 0, F.lit(0.0)).otherwise(
+    slope = F.when((denom == 0) | F.col("constant"), F.lit(0.0)).otherwise(
         (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
     line = sums.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+        "intercept", F.when(F.col("constant"), F.col("y_min"))  # sums of equal values round
+        .otherwise((F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")))
     res = kept.join(line.select(*KEYS, "slope", "intercept", (F.col("sy") / F.col("n")).alias("ybar")), KEYS)
     res = res.withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")))
     metrics = res.groupBy(*KEYS).agg(
@@ -98,6 +100,7 @@ def fit_lines(kept: DataFrame) -> DataFrame:
         F.stddev_pop("r").alias("resid_sd"))
     fit = line.join(metrics, KEYS)
     r2 = (F.when(F.col("n") < 2, F.lit(None).cast("double"))
+          .when(F.col("constant"), F.lit(1.0))
           .when(F.col("ss_tot") == 0, F.when(F.col("ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - F.col("ss_res") / F.col("ss_tot")))
     return fit.select(*KEYS, "n", "slope", "intercept", "last_date", "resid_sd",

@@ -6,12 +6,12 @@ a row's score is s = 2^(-E[h] / c(psi)), where h is its path length.
 
 Spark does the heavy lifting:
 
-* training sample: at most ``SAMPLE_CAP`` rows per tenant, chosen by the
-  smallest hash of (seed, record_id).  A hash threshold first thins each
-  tenant to about twice the cap, then a per-tenant top-k (partial limit
-  before the shuffle) keeps the cap, so no tenant is ever collected whole;
-* fitting: ``applyInPandas`` per tenant on that bounded sample, giving a
-  node table (one row per tree node);
+* training rows: each tree draws its psi rows from all of the tenant's rows,
+  those with the smallest hash of (seed, tree, record_id).  A hash threshold
+  first thins the rows to a few times psi for each tree, then a top-k (partial
+  limit before the shuffle) keeps psi, so no tenant is ever collected whole;
+* fitting: ``applyInPandas`` per tenant and tree, giving a node table (one row
+  per tree node);
 * scoring: ``cogroup`` of the rows and the node table on (tenant, salt),
   where a large tenant is split into salts of at most ``ROWS_PER_GROUP``
   rows and its model is replicated per salt;
@@ -50,7 +50,7 @@ MAX_SAMPLES = 256
 SEED = 42
 CONTAMINATION = 0.05
 MIN_ROWS = 20
-SAMPLE_CAP = 25_600
+DRAWN_PER_TREE = 3 * MAX_SAMPLES  # expected, before the smallest hashes are kept
 ROWS_PER_GROUP = 100_000
 EULER_GAMMA = 0.5772156649015329
 
@@ -95,23 +95,15 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, limit: int):
     return feature, threshold, left, right, size, depth
 
 
-def fit_tenant_forest(sample: pd.DataFrame) -> pd.DataFrame:
-    """Grow the forest of one tenant from its (bounded) training sample."""
-    sample = sample.sort_values("record_id", kind="mergesort")
-    x = sample[list(FEATURES)].to_numpy(dtype=float)
-    company = int(sample["company_id"].iloc[0])
-    n = len(x)
-    psi = min(MAX_SAMPLES, n)
+def fit_tree(sample: pd.DataFrame) -> pd.DataFrame:
+    """Grow one tree of one tenant from the rows drawn for it."""
+    sample = sample.sort_values(["record_id", *FEATURES], kind="mergesort")
+    company, tree, psi = int(sample["company_id"].iloc[0]), int(sample["tree"].iloc[0]), len(sample)
     limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    rng = np.random.default_rng([SEED, company])
-    rows = []
-    for tree in range(N_TREES):
-        pick = rng.choice(n, psi, replace=False)
-        f, t, lc, rc, sz, dp = _grow_tree(x[pick], rng, limit)
-        for node in range(len(f)):
-            rows.append((company, tree, node, f[node], t[node], lc[node], rc[node], sz[node], dp[node], psi))
-    return pd.DataFrame(rows, columns=["company_id", "tree", "node", "feature", "threshold", "left_child",
-                                       "right_child", "size", "depth", "psi"])
+    nodes = _grow_tree(sample[list(FEATURES)].to_numpy(dtype=float), np.random.default_rng([SEED, company, tree]), limit)
+    out = pd.DataFrame(dict(zip(("feature", "threshold", "left_child", "right_child", "size", "depth"), nodes, strict=True)))
+    out = out.assign(company_id=company, tree=tree, node=np.arange(len(out)), psi=psi)
+    return out[["company_id", "tree", "node", "feature", "threshold", "left_child", "right_child", "size", "depth", "psi"]]
 
 
 def _trees(model: pd.DataFrame):
@@ -190,18 +182,22 @@ def complete_rows(wh: Warehouse) -> DataFrame:
     return rows.filter(ok)
 
 
-def training_sample(rows: DataFrame, cap: int = SAMPLE_CAP) -> DataFrame:
+def training_rows(rows: DataFrame) -> DataFrame:
+    """The rows of each tree: up to MAX_SAMPLES drawn from all rows of a tenant that has at least MIN_ROWS."""
     sizes = rows.groupBy("company_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= MIN_ROWS)
-    h = F.xxhash64(F.lit(SEED), F.col("record_id"))
-    thinned = rows.join(sizes, "company_id", "inner").withColumn("_h", h).filter(
-        F.pmod(F.col("_h"), F.lit(1 << 20)) < F.least(F.lit(1.0), F.lit(2.0 * cap) / F.col("_n")) * (1 << 20))
-    return top_k(thinned, ["company_id"], [F.col("_h").asc(), F.col("record_id").asc()], cap, rank_col="_r") \
-        .select("company_id", "record_id", *FEATURES)
+    share = F.least(F.lit(1.0), F.lit(float(DRAWN_PER_TREE)) / F.col("_n"))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(N_TREES - 1)), lambda t: F.struct(
+        t.alias("tree"), F.xxhash64(F.lit(SEED), t, F.col("record_id")).alias("_h")))
+    drawn = rows.join(sizes, "company_id").select("company_id", "record_id", *FEATURES, F.inline(F.filter(
+        draws, lambda d: F.pmod(d["_h"], F.lit(1 << 40)) < share * float(1 << 40))))
+    order = [F.pmod(F.col("_h"), F.lit(1 << 40)), F.col("record_id"), *[F.col(c) for c in FEATURES]]
+    return top_k(drawn, ["company_id", "tree"], order, MAX_SAMPLES, rank_col="_r").select(
+        "company_id", "tree", "record_id", *FEATURES)
 
 
 def fit_forests(rows: DataFrame) -> DataFrame:
     """Node table of every tenant's forest (tenants with at least MIN_ROWS complete rows)."""
-    return training_sample(rows).groupBy("company_id").applyInPandas(fit_tenant_forest, NODE_SCHEMA)
+    return training_rows(rows).groupBy("company_id", "tree").applyInPandas(fit_tree, NODE_SCHEMA)
 
 
 def _salted(rows: DataFrame, model: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -215,21 +211,22 @@ def _salted(rows: DataFrame, model: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _score_group(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    out = rows.drop(columns="salt").assign(score=np.zeros(len(rows)))
     if rows.empty or model.empty:
-        return pd.DataFrame(columns=["company_id", "record_id", "score"])
-    x = rows[list(FEATURES)].to_numpy(dtype=float)
+        return out.iloc[:0]
     psi = int(model["psi"].iloc[0])
-    h = path_lengths(model, x)
-    c = float(average_path(np.array([psi]))[0]) or 1.0
-    return pd.DataFrame({"company_id": rows["company_id"].to_numpy(), "record_id": rows["record_id"].to_numpy(),
-                         "score": np.power(2.0, -h / c)})
+    h = path_lengths(model, rows[list(FEATURES)].to_numpy(dtype=float))
+    out["score"] = np.power(2.0, -h / (float(average_path(np.array([psi]))[0]) or 1.0))
+    return out
 
 
 def score_rows(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Every row with all of its columns and its score; repeated records stay as often as they are."""
     salted_rows, salted_model = _salted(rows, model)
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in salted_rows.drop("salt").schema]
     return (salted_rows.groupBy("company_id", "salt")
             .cogroup(salted_model.groupBy("company_id", "salt"))
-            .applyInPandas(_score_group, "company_id long, record_id long, score double"))
+            .applyInPandas(_score_group, ", ".join(fields) + ", score double"))
 
 
 def isolation_forest_anomalies(wh: Warehouse) -> DataFrame:
@@ -241,7 +238,7 @@ def isolation_forest_anomalies(wh: Warehouse) -> DataFrame:
         F.percentile_approx("score", 1.0 - CONTAMINATION, 10000).alias("_cut"))
     means = rows.groupBy("company_id").agg(*[F.avg(c).alias(f"_mean_{c}") for c in FEATURES])
     j = scored.join(cut, "company_id").withColumn("if_score", F.round(F.col("_cut") - F.col("score"), 4))
-    flagged = j.filter(F.col("if_score") < 0).join(rows, ["company_id", "record_id"]).join(means, "company_id")
+    flagged = j.filter(F.col("if_score") < 0).join(means, "company_id")
     fv = F.create_map(*[x for c in FEATURES for x in (F.lit(c), F.round(F.col(c), 2))])
     fm = F.create_map(*[x for c in FEATURES for x in (F.lit(c), F.round(F.col(f"_mean_{c}"), 2))])
     return flagged.select(

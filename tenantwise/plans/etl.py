@@ -61,13 +61,17 @@ def star_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 def write_table(df: DataFrame, path: str, tenant_col: str | None, date_col: str | None,
                 partitions: int | None = None) -> None:
-    """Write one warehouse table, laid out by tenant and date, replacing earlier output."""
+    """Write one warehouse table, laid out by tenant and date, replacing all earlier output.
+
+    The overwrite is static whatever the session says: a tenant that has left
+    the input must leave the output too.
+    """
     keys = [c for c in (tenant_col, date_col) if c]
     out = df
     if keys:
         n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if tenant_col:
         writer = writer.partitionBy(tenant_col)
     writer.parquet(path)
@@ -141,9 +145,12 @@ def ingest_and_store(rows: DataFrame, table_path: str, audit_path: str, domain:
     for c in required:
         ok = ok & (F.col(c).isNotNull() & ((F.col(c) != "") if dtypes[c] == "string" else F.lit(True)))
     accepted = rows.dropDuplicates().filter(ok)
-    staged_path = table_path.rstrip("/") + "_staging"
-    accepted.write.mode("overwrite").partitionBy("company_id").parquet(staged_path)
-    staged = rows.sparkSession.read.parquet(staged_path)
+    spark = rows.sparkSession
+    staged_path = scratch_dir(spark, "staging")  # one for each upload, so that uploads don't meet
+    accepted.write.parquet(staged_path)
+    staged = spark.read.schema(accepted.schema).parquet(staged_path)
+    for tenant in summary.filter(F.col("records_accepted") == 0).select("company_id").toLocalIterator():
+        tenant_store.write_tenant_partition(accepted.limit(0), table_path, tenant["company_id"])
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("company_id").parquet(table_path))
     jobs = tenant_store.upload_jobs(summary, f"{domain}.csv", domain)

@@ -16,11 +16,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantwise.functions.dates import parse_date
+from tenantwise.functions.dates import first_included_day, parse_date
 from tenantwise.operators import cleaning, star
 from tenantwise.sources.readers import read_table
 from tenantwise.sources.schemas import RAW_SCHEMAS, TENANT_TABLES
 
+# raw tables of dated facts, and the column that dates their rows
+DATED_TABLES = {"shop_orders": "order_date", "service_bookings": "booking_date", "marketing_performance": "date",
+                "cash_transactions": "date", "expenses": "date"}
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None,
@@ -29,6 +33,7 @@ class Warehouse:
         self.path = path
         self.fmt = fmt
         self._raw: dict[str, DataFrame] = dict(tables or {})
+        self._since: dict[str, Warehouse] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, fmt: str = "parquet") -> Warehouse:
@@ -43,6 +48,23 @@ class Warehouse:
                 self._raw[name] = read_table(self.spark, self.path, name, self.fmt)
         return self._raw[name]
 
+    def during(self, period: str | None, as_of=None) -> Warehouse:
+        """The same warehouse without raw rows dated before a dashboard period.
+
+        Uploaded dates are text that sorts like time, so the raw column itself
+        is compared and the scan skips older row groups.  Text that sorts
+        before all digits stays; the exact filter on the parsed date follows.
+        """
+        if period is None:
+            return self
+        day = first_included_day(period, as_of).isoformat()
+        if day not in self._since:
+            tables = {name: self.raw(name) for name in RAW_SCHEMAS}
+            for name, col in DATED_TABLES.items():
+                tables[name] = tables[name].filter((F.col(col) >= day) | (F.col(col) < "0"))
+            self._since[day] = Warehouse(self.spark, tables=tables)
+        return self._since[day]
+
     # ------------------------------------------------------- cleaned tables
     @cached_property
     def customers(self) -> DataFrame:

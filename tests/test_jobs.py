@@ -108,7 +108,7 @@ def test_forest_flags_planted_outliers_and_attributions_add_up():
     x[:4] = [[400, 100, 100], [100, 400, 100], [100, 100, 400], [400, 400, 400]]
     sample = pd.DataFrame({"company_id": 1, "record_id": np.arange(400), "spend": x[:, 0], "conversions": x[:, 1],
                            "revenue_attributed": x[:, 2]})
-    model = forest.fit_tenant_forest(sample)
+    model = pd.concat([forest.fit_tree(sample.sample(256, random_state=t).assign(tree=t)) for t in range(forest.N_TREES)])
     h = forest.path_lengths(model, x)
     assert set(np.argsort(h)[:4]) == {0, 1, 2, 3}
     values = forest.coalition_values(model, x[:8])
@@ -146,3 +146,25 @@ def test_etl_writes_and_counts(spark, data_dir):
     again = {r.table: r.row_count for r in etl.run_etl(spark, f"{data_dir}/sf0.001", target).collect()}
     assert again == counts
     assert warehouse(spark).raw("expenses").count() == 0
+
+
+def test_repeated_records_do_not_multiply_in_the_forest(spark):
+    from tenantwise.operators import forest
+
+    # made-up campaign days: one unusual record comes three times
+    rows = [(i, 1, "2026-01-01", 100, 10, 5, 2, 50.0 + i % 7, 100.0 + i % 5) for i in range(200)]
+    rows += [(999, 1, "2026-01-02", 100, 10, 5, 900, 90000.0, 5.0)] * 3
+    wh = warehouse(spark, campaigns=[(1, 1, "c", "email", None, None, 1.0)], marketing_performance=rows)
+    found = [r for r in forest.isolation_forest_anomalies(wh).collect() if r.record_id == 999]
+    assert 1 <= len(found) <= 3
+    drawn = forest.training_rows(forest.complete_rows(wh)).groupBy("tree").count().collect()
+    assert len(drawn) == forest.N_TREES and max(r["count"] for r in drawn) <= forest.MAX_SAMPLES
+
+
+def test_a_tenant_that_leaves_the_input_leaves_the_table(spark, tmp_path):
+    from tenantwise.plans.etl import write_table
+
+    both = spark.createDataFrame([(1, "2026-01-01"), (2, "2026-01-01")], "company_id long, date string")
+    write_table(both, f"{tmp_path}/t", "company_id", "date")
+    write_table(both.filter("company_id = 1"), f"{tmp_path}/t", "company_id", "date")
+    assert [r.company_id for r in spark.read.parquet(f"{tmp_path}/t").collect()] == [1]

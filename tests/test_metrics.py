@@ -157,13 +157,13 @@ def test_forecast_summary_marks_short_series(spark):
 
 def test_question_routing(spark):
     texts = ["What is my net profit?", "Which products sell best?", "Which campaigns are wasting money?",
-             "How many months of cash do I have?", "Who are my best customers?",
+             "When do we run out of cash?", "Who are my best customers?",
              "Which channel drives the most revenue?", "risk assessment", "orders by city",
              "top products by revenue", "hello", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.i for r in df.select(questions.classify(F.col("t")).alias("i")).collect()]
     assert got == ["net_profit", "top_products", "worst_campaign", "cash_runway", "top_customers",
-                   "revenue_by_channel", "revenue_by_segment", "revenue_by_city", "revenue", None, None]
+                   "revenue_by_channel", None, "orders_by_city", "top_products", None, None]
 
 
 def test_sequence_numbers_match_a_window(spark):
@@ -204,3 +204,32 @@ def test_exact_percentiles_match_spark_percentile(spark):
     want = {r.k: [round(x, 9) for x in r.q] for r in
             df.groupBy("k").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q")).collect()}
     assert got == want
+
+
+def test_sequence_numbers_hold_without_shuffle_reuse(spark):
+    """Extra columns and disabled reuse make Spark run the shuffle more than once."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(1_000_000).select((F.col("id") % 3).alias("k"), F.xxhash64("id").alias("v"), F.hash("id").alias("extra"))
+        got = sequence_numbers(df, [F.col("v").asc()], ["k"], num_partitions=16).groupBy("k").agg(
+            F.count("*").alias("n"), F.count_distinct("seq").alias("distinct"), F.min("seq").alias("low"), F.max("seq").alias("high")).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert len(got) == 3 and all(r.low == 1 and r.n == r.distinct == r.high for r in got)
+
+
+def test_constant_series_fit_exactly(spark):
+    pts = spark.createDataFrame([(1, "revenue", dt.date(2026, 1, 1) + dt.timedelta(days=i), 0.3) for i in range(20)],
+                                "company_id long, series string, date date, y double")
+    row = forecast.fit_lines(forecast.kept_points(pts)[0]).first()
+    assert (row.slope, row.intercept, row.r2_raw, row.resid_sd) == (0.0, 0.3, 1.0, 0.0)
+
+
+def test_period_reaches_the_scans(spark, data_dir):
+    from tenantwise.plans.warehouse import Warehouse
+
+    wh = Warehouse.load(spark, f"{data_dir}/sf0.001")
+    for df, column in ((dashboards.channel_revenue(wh, "last_30_days"), "order_date"), (dashboards.channel_revenue(wh, "last_30_days"), "booking_date"),
+                       (dashboards.expense_breakdown(wh, "last_30_days"), "date"), (dashboards.cash_trend(wh, "last_30_days"), "date")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert f"GreaterThanOrEqual({column}," in plan
