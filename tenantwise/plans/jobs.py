@@ -37,6 +37,13 @@ def _wh(spark: SparkSession, path: str) -> Warehouse:
     return Warehouse.load(spark, path)
 
 
+def _stored(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Write a result table, replacing an earlier one, and return what was written."""
+    path = target or scratch_dir(df.sparkSession, name)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ cleaning
 def clean_customers(spark: SparkSession, path: str) -> DataFrame:
     return _wh(spark, path).customers
@@ -290,8 +297,9 @@ def customer_activity(spark: SparkSession, path: str, period: str = "last_3_mont
     return dashboards.customer_activity(_wh(spark, path), period, as_of)
 
 
-def overview(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    return dashboards.overview(_wh(spark, path), as_of)
+def overview(spark: SparkSession, path: str, as_of=None, target: str | None = None) -> DataFrame:
+    """The overview of every tenant, written as a dashboard table."""
+    return _stored(dashboards.overview(_wh(spark, path), as_of), "overview", target)
 
 
 def monthly_profit_trend(spark: SparkSession, path: str, period: str = "last_3_months", as_of=None) -> DataFrame:
@@ -447,13 +455,15 @@ def marketing_quality_anomalies(spark: SparkSession, path: str) -> DataFrame:
     return anomalies.marketing_quality_anomalies(_wh(spark, path))
 
 
-def all_anomalies(spark: SparkSession, path: str, detectors=anomalies.DEFAULT_DETECTORS) -> DataFrame:
+def all_anomalies(spark: SparkSession, path: str, detectors=anomalies.DEFAULT_DETECTORS,
+                  target: str | None = None) -> DataFrame:
+    """Every tenant's ranked anomalies, written as one table."""
     wh = _wh(spark, path)
     found = forest.isolation_forest_anomalies(wh) if "forest" in detectors else None
     if found is not None:
         found = found.select("company_id", "record_id", "domain", "type", "severity", "date", "value",
                              "method", F.lit(None).cast("string").alias("unit"), "message")
-    return anomalies.all_anomalies(wh, detectors, found)
+    return _stored(anomalies.all_anomalies(wh, detectors, found), "anomalies", target)
 
 
 def anomaly_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -516,24 +526,47 @@ def route_uploads(spark: SparkSession, path: str) -> DataFrame:
     return quality.route_uploads(spark, quality.table_headers(_raw_tables(_wh(spark, path))))
 
 
-def ingest_upload(spark: SparkSession, path: str) -> DataFrame:
-    """Each tenant's expense rows judged as one finance upload (counts only; see etl.ingest_and_store)."""
-    return etl.ingest_uploads(_wh(spark, path).raw("expenses"), "finance")
+# The jobs below change stored tables.  They work on a copy of the raw ones in a
+# job folder, ``target``, so that the folder they read stays as it is.
+def ingest_upload(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Take each tenant's expense rows as one finance upload: replace its stored rows, log a job, return the counts."""
+    rows = _wh(spark, path).raw("expenses")
+    target = target or scratch_dir(spark, "upload")
+    etl.ingest_and_store(rows, f"{target}/fact_expenses", f"{target}/upload_jobs")
+    return etl.ingest_uploads(rows, "finance")
+
+
+def upload_history(spark: SparkSession, path: str, limit: int = 20) -> DataFrame:
+    """The latest upload jobs of every tenant, newest first."""
+    return tenant_store.latest_uploads(spark.read.parquet(f"{path}/upload_jobs.parquet"), limit)
 
 
-def replace_tenant_rows(spark: SparkSession, path: str, tenant: int = 1) -> DataFrame:
+def replace_tenant_rows(spark: SparkSession, path: str, tenant: int = 1, target: str | None = None) -> DataFrame:
+    """Replace a tenant's partition of the stored expenses by a batch made of its cash movements."""
     wh = _wh(spark, path)
-    batch = tenant_store.expense_batch_from_cash(wh.raw("cash_transactions"), tenant)
-    return tenant_store.replace_tenant_rows(wh.raw("expenses"), batch, tenant)
+    expenses = wh.raw("expenses")
+    table = f"{target or scratch_dir(spark, 'replace')}/expenses"
+    expenses.write.partitionBy("company_id").parquet(table)
+    tenant_store.write_tenant_partition(tenant_store.expense_batch_from_cash(wh.raw("cash_transactions"), tenant), table, tenant)
+    return spark.read.schema(expenses.schema).parquet(table).select(*expenses.columns)
 
 
-def purge_tenant(spark: SparkSession, path: str, tenant: int = 1) -> DataFrame:
-    return tenant_store.purge_report(_raw_tables(_wh(spark, path)), tenant)
+def purge_tenant(spark: SparkSession, path: str, tenant: int = 1, target: str | None = None) -> DataFrame:
+    """Write all tables without a tenant's rows, and report the counts."""
+    tables = _raw_tables(_wh(spark, path))
+    tenant_store.purge_tenant_tables(tables, tenant, target or scratch_dir(spark, "purge"))
+    return tenant_store.purge_report(tables, tenant)
 
 
-def append_with_keys(spark: SparkSession, path: str) -> DataFrame:
+def append_with_keys(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Append the expenses to the stored cash movements, and return the new rows."""
     wh = _wh(spark, path)
-    return tenant_store.expenses_as_cash(wh.raw("expenses"), wh.raw("cash_transactions"))
+    cash = wh.raw("cash_transactions")
+    target = target or scratch_dir(spark, "append")
+    cash.write.parquet(f"{target}/cash_transactions")
+    new = _stored(tenant_store.expenses_as_cash(wh.raw("expenses"), cash), "new-cash", f"{target}/new")
+    tenant_store.append_rows(new, f"{target}/cash_transactions")
+    return new
 
 
 TENANT_SQL_EXAMPLE = ("SELECT channel, SUM(line_total) AS revenue, COUNT(*) AS lines "

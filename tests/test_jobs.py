@@ -168,3 +168,36 @@ def test_a_tenant_that_leaves_the_input_leaves_the_table(spark, tmp_path):
     write_table(both, f"{tmp_path}/t", "company_id", "date")
     write_table(both.filter("company_id = 1"), f"{tmp_path}/t", "company_id", "date")
     assert [r.company_id for r in spark.read.parquet(f"{tmp_path}/t").collect()] == [1]
+
+
+def test_writing_jobs_change_their_tables(spark, data_dir, tmp_path):
+    path = f"{data_dir}/sf0.001"
+    read = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
+    counts = {r.company_id: r.records_accepted for r in jobs.ingest_upload(spark, path, f"{tmp_path}/a").collect()}
+    stored = {r.company_id: r["count"] for r in read("a/fact_expenses").groupBy("company_id").count().collect()}
+    assert stored == {k: n for k, n in counts.items() if n} and read("a/upload_jobs").count() == len(counts)
+    old = spark.read.parquet(f"{path}/expenses.parquet")
+    new = jobs.replace_tenant_rows(spark, path, 1, f"{tmp_path}/b")
+    assert new.filter("company_id <> 1").exceptAll(old.filter("company_id <> 1")).isEmpty()
+    assert new.filter("company_id <> 1").count() == old.filter("company_id <> 1").count()
+    report = {r.table: r.rows_after for r in jobs.purge_tenant(spark, path, 1, f"{tmp_path}/c").collect()}
+    assert all(read(f"c/{name}").count() == n for name, n in report.items())
+    added = jobs.append_with_keys(spark, path, f"{tmp_path}/d")
+    assert read("d/cash_transactions").count() == spark.read.parquet(f"{path}/cash_transactions.parquet").count() + added.count()
+
+
+def test_an_upload_without_a_good_row_empties_its_tenant(spark, tmp_path):
+    rows = [(1, 1, "2026-01-01", "Rent", None, 5.0, 0), (2, 2, "2026-01-01", "Rent", None, 5.0, 0)]
+    etl.ingest_and_store(raw(spark, "expenses", rows), f"{tmp_path}/t", f"{tmp_path}/j")
+    etl.ingest_and_store(raw(spark, "expenses", [(3, 2, None, "Rent", None, 5.0, 0)]), f"{tmp_path}/t", f"{tmp_path}/j")
+    assert [r.company_id for r in spark.read.parquet(f"{tmp_path}/t").collect()] == [1]
+    assert spark.read.parquet(f"{tmp_path}/j").count() == 3
+
+
+def test_latest_uploads_count_copies_once(spark):
+    # made-up audit rows
+    rows = [(7, "2026-01-02 10:00"), (7, "2026-01-02 10:00"), (9, "2026-01-02 10:00"), (8, "2026-01-03 09:00"), (6, "soon"), (5, None)]
+    table = spark.createDataFrame([(i, 1, "f.csv", "sales", "success", t, 1, 1, 0, 0, 0) for i, t in rows], "job_id long, company_id long, file_name string, "
+        "domain string, status string, uploaded_at string, records_received long, records_accepted long, records_rejected long, duplicates_found long, anomalies_found long")
+    got = sorted((r.rank, r.job_id) for r in tenant_store.latest_uploads(table, 4).collect())
+    assert got == [(1, 8), (2, 9), (3, 7), (4, 6)]
