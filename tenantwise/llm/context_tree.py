@@ -146,10 +146,11 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
             times = np.zeros(len(words), np.int64)
             for x in used:
                 np.add.at(times, x, 1)
+            line = np.concatenate(lines)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             columns = {
                 "part": pa.array([part_id << 32 | number], pa.int64()), "keys": pa.array([keys], pa.list_(rows_key)), "learned": pa.array([learned], pa.list_(pa.bool_())),
-                "sizes": pa.array([[len(x) for x in lines]], pa.list_(pa.int64())), "line": pa.array([np.concatenate(lines).tobytes()], pa.binary()),
+                "sizes": pa.array([[len(x) for x in lines]], pa.list_(pa.int64())), "line": pa.BinaryArray.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, line.nbytes], np.int32)), pa.py_buffer(line)]),
                 "scores": one(pa.array(np.concatenate(scores))), "words": one(pa.array(list(words), pa.binary()).cast(pa.string())), "times": one(pa.array(times)),
             }
             return pa.RecordBatch.from_pydict(columns)
