@@ -1,8 +1,9 @@
-"""How likely a text is: context-tree weighting over bytes, beside a plain count of words."""
+"""How likely a text is: context-tree weighting over the bytes of its words, beside a plain count of words."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,38 +11,35 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantwise.llm.common import saved, text_slices
+from tenantwise.llm.common import SLICE_BYTES, saved, sorted_groups, text_slices
 
-#: Bytes of context, and how many kinds of byte a context tells apart.
-DEPTH, KINDS = 3, 32
-CONTEXTS = KINDS**DEPTH
-#: Stands for the end of a text, where UTF-8 never has it; texts begin after line breaks.
-END, BEFORE = 0xFF, b"\n" * DEPTH
+#: Bytes of context.  How often each context has each next byte is a table that grows with the corpus.
+DEPTH = 5
+#: Contexts that share this many nearest bytes go to one task: below 256**2 of them, whatever the corpus.
+SHARED = 3
+#: Stands for the end of a text, where UTF-8 never has it; texts begin after line breaks, which no word holds.
+END, BEFORE = b"\xff", b"\n" * DEPTH
 #: Text whose words share one dictionary on their way to the counts.
 DICTIONARY_BYTES = 24 << 20
 
 
-def byte_kinds() -> np.ndarray:
-    """The kind of each byte: 26 letters, white space, line break, digit, other ASCII, and two of UTF-8's longer letters."""
-    kinds = np.full(256, 29)
-    kinds[97:123] = kinds[65:91] = np.arange(26)
-    kinds[[9, 11, 12, 13, 32]], kinds[10], kinds[48:58], kinds[128:192], kinds[192:] = 26, 27, 28, 30, 31
-    return kinds
-
-
-def context_bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts and each one's end: context * 256 + byte; and how many each text has."""
-    line = np.frombuffer(b"".join([BEFORE + t + b"\xff" for t in texts]), np.uint8)
-    kinds = byte_kinds()[line].astype(np.int32)
-    context = np.zeros(len(line), np.int32)
-    for back in range(1, DEPTH + 1):  # the nearest byte decides first
-        context[DEPTH:] = context[DEPTH:] * KINDS + kinds[DEPTH - back : len(line) - back]
+def byte_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts and each one's end: its context, nearest byte first, and then itself; and how many each text has."""
+    line = np.frombuffer(b"".join([BEFORE + t + END for t in texts]), np.uint8)
+    codes = line.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        codes[DEPTH:] |= line[DEPTH - back : len(line) - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     starts = np.cumsum(sizes + DEPTH) - sizes
     keep = np.ones(len(line), bool)
     for back in range(1, DEPTH + 1):
         keep[starts - back] = False
-    return (context * 256 + line)[keep], sizes
+    return codes[keep], sizes
+
+
+def shortened(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The same codes or nodes with only the nearest ``depth`` bytes of context."""
+    return keys & (((1 << 8 * depth) - 1) << 8 * (DEPTH + 1 - depth) | 0xFF)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -58,78 +56,147 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def weighted_model(counts: np.ndarray) -> np.ndarray:
-    """log10 P(byte | context) for each context * 256 + byte, out of the training counts.
+@dataclass
+class Tier:
+    """The nodes of one depth: counts of zeros and ones, log of the weighted probability, and how much of it stopping here has earned."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray
+    stay: np.ndarray
+    up: np.ndarray | None = None  # each node's place in the next shorter tier
+
+
+def weigh(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, depths: range, below: np.ndarray | None = None) -> list[Tier]:
+    """Tiers of the given depths, longest contexts first.
 
-    A byte is eight binary choices, each with a context tree of its own.  In
-    every node, the weight of stopping there against going deeper is what the
-    training text has earned each; the prediction mixes the estimates of all
-    depths by these weights.
+    A node is a context and a binary choice on the way to the next byte: the
+    choices form a heap from 1 to 255.  ``below`` is the log probability that
+    still longer contexts give; without it the first tier is the last of its tree.
     """
-    result = np.zeros((CONTEXTS, 256), np.float32)
+    tiers: list[Tier] = []
+    for depth in depths:
+        if tiers:
+            last = tiers[-1]
+            keys, last.up = np.unique(shortened(last.keys, depth), return_inverse=True)
+            zeros, ones, below = (np.bincount(last.up, x, len(keys)) for x in (last.zeros, last.ones, last.weighted))
+        here = _estimate(zeros, ones)
+        weighted = here if below is None else np.logaddexp(here, below) + np.log(0.5)
+        stay = np.ones(len(keys)) if below is None else np.exp(here + np.log(0.5) - weighted)
+        tiers.append(Tier(keys, zeros, ones, weighted, stay))
+    return tiers
+
+
+def mix(tiers: list[Tier], mixed: np.ndarray, going: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of a one in each node of the longest tier, mixed over all depths, and the weight left for still longer contexts.
+
+    ``mixed`` and ``going`` are those that the nodes of the shortest tier start with.
+    """
+    for i, tier in reversed(list(enumerate(tiers))):
+        part = going * tier.stay
+        mixed, going = mixed + part * (tier.ones + 0.5) / (tier.zeros + tier.ones + 1), going - part
+        if i:
+            mixed, going = mixed[tiers[i - 1].up], going[tiers[i - 1].up]
+    return mixed, going
+
+
+def choices(codes: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of a byte's eight binary choices: nodes, their zeros and ones, each code's node and whether it takes the one there."""
+    byte = codes & 0xFF
     for level in range(8):
-        choice = counts.reshape(CONTEXTS, 1 << level, 2, -1).sum(axis=3, dtype=float)
-        by_depth = [choice]
-        for _ in range(DEPTH):
-            by_depth.insert(0, by_depth[0].reshape(-1, KINDS, 1 << level, 2).sum(axis=1))
-        weighted = _estimate(by_depth[DEPTH][..., 0], by_depth[DEPTH][..., 1])
-        stay: list = [None] * DEPTH
-        for depth in reversed(range(DEPTH)):
-            here = _estimate(by_depth[depth][..., 0], by_depth[depth][..., 1])
-            below = weighted.reshape(-1, KINDS, 1 << level).sum(axis=1)
-            weighted = np.logaddexp(here, below) + np.log(0.5)
-            stay[depth] = np.exp(here + np.log(0.5) - weighted)
-        mixed, going = 0.0, np.ones((1, 1 << level))
-        for depth, c in enumerate(by_depth):
-            if depth:
-                mixed, going = np.repeat(mixed, KINDS, axis=0), np.repeat(going, KINDS, axis=0)
-            part = going * stay[depth] if depth < DEPTH else going
-            mixed = mixed + part * (c[..., 1] + 0.5) / (c.sum(axis=-1) + 1)
-            going = going - part
-        chance = np.stack([1 - mixed, mixed], axis=-1)
-        result += np.repeat(np.log10(np.clip(chance, 1e-12, 1)), 128 >> level, axis=-1).reshape(CONTEXTS, 256) if level == 7 else np.repeat(np.log10(np.clip(chance, 1e-12, 1))[..., None], 128 >> level, axis=-1).reshape(CONTEXTS, 256)
-    return result.reshape(-1)
-
-
-def train_context_tree(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """The model of all texts of ``docs``; its size is CONTEXTS * 256 numbers whatever the corpus."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, size = np.zeros(CONTEXTS * 256, np.uint32), 0
-
-        def counted() -> pa.RecordBatch:
-            some = np.flatnonzero(total)
-            return pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["place", "n"])
-
-        for part in text_slices(batches, text):
-            places = context_bytes([(t or "").encode().lower() for t in part.column(text).to_pylist()])[0]
-            if size + len(places) >= 1 << 32:  # more than one counter can hold
-                yield counted()
-                total[:], size = 0, 0
-            where, n = np.unique(places, return_counts=True)
-            total[where] += n.astype(np.uint32)
-            size += len(places)
-        yield counted()
-
-    counts = docs.select(text).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(CONTEXTS * 256, np.int64)
-    total[counts.column("place").to_numpy()] = counts.column("n").to_numpy()
-    return weighted_model(total)
+        each = codes - byte | 1 << level | byte >> 8 - level
+        new = np.concatenate([[True], each[1:] != each[:-1]])
+        node, one = np.cumsum(new) - 1, (byte >> 7 - level & 1).astype(bool)
+        ones = np.bincount(node, n * one)
+        yield each[new], np.bincount(node, n) - ones, ones, node, one
+
+
+def byte_chances(counts: DataFrame) -> DataFrame:
+    """(code, chance): log10 of each code's probability, out of how often (n) the training text has each.
+
+    Trees of contexts with SHARED equal nearest bytes are weighed in one task
+    each.  What they earned adds up to the few short contexts above them,
+    whose table has a fixed bound: two bytes and a choice.
+    """
+    trees = counts.withColumn("shared", F.shiftright("code", 8 * (DEPTH + 1 - SHARED))).repartition("shared").sortWithinPartitions("shared", "code")
+    depths = range(DEPTH, SHARED - 1, -1)
+
+    def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for table, _ in sorted_groups(batches, ["shared"]):
+            yield table.column("code").to_numpy(), table.column("n").to_numpy()
+
+    def earned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, n in groups(batches):
+            for nodes, zeros, ones, _, _ in choices(codes, n):
+                top = weigh(nodes, zeros, ones, depths)[-1]
+                keys, up = np.unique(shortened(top.keys, SHARED - 1), return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(np.bincount(up, x, len(keys))) for x in (top.zeros, top.ones, top.weighted))], ["key", "zeros", "ones", "below"])
+
+    sums = trees.mapInArrow(earned, "key long, zeros double, ones double, below double").groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))
+    short = sums.orderBy("key").toArrow()
+    short_keys, zeros, ones, below = (short.column(c).to_numpy() for c in ("key", "zeros", "ones", "below"))
+    tiers = weigh(short_keys, zeros, ones, range(SHARED - 1, -1, -1), below)
+    above = counts.sparkSession.sparkContext.broadcast((short_keys, *mix(tiers, np.zeros(len(tiers[-1].keys)), np.ones(len(tiers[-1].keys)))))
+
+    def chances(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, mixed, going = above.value
+        for codes, n in groups(batches):
+            total = np.zeros(len(codes))
+            for nodes, zeros, ones, node, one in choices(codes, n):
+                tiers = weigh(nodes, zeros, ones, depths)
+                at = np.searchsorted(keys, shortened(tiers[-1].keys, SHARED - 1))
+                chance = mix(tiers, mixed[at], going[at])[0][node]
+                total += np.log10(np.where(one, chance, 1 - chance))
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(total)], ["code", "chance"])
+
+    return trees.mapInArrow(chances, "code long, chance double")
+
+
+def spelled(words: list[bytes], line: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """Documents out of their words' numbers, a space between words: about SLICE_BYTES at once, and the first one's place."""
+    first, texts, held, start = 0, [], 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        texts.append(b" ".join(map(words.__getitem__, line[start : start + size].tolist())))
+        start, held = start + size, held + len(texts[-1])
+        if held > SLICE_BYTES:
+            yield first, texts
+            first, texts, held = i + 1, [], 0
+    if texts:
+        yield first, texts
+
+
+def _counted_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stretch's distinct codes, and how often its training documents have them."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            part, learned, sizes, line, words = (batch.column(c)[i] for c in ("part", "learned", "sizes", "line", "words"))
+            learned, found = learned.values.to_numpy(zero_copy_only=False).astype(bool), []
+            for first, texts in spelled(words.values.cast(pa.binary()).to_pylist(), np.frombuffer(line.as_buffer(), "<i4"), sizes.values.to_numpy()):
+                codes, own = byte_codes(texts)
+                used = np.repeat(learned[first : first + len(texts)], own)
+                found.append(np.unique(codes[used], return_counts=True))
+                rest = np.unique(codes[~used])
+                found.append((rest, np.zeros(len(rest), np.int64)))
+            codes, at = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n for _, n in found]), len(codes)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), part.as_py(), np.int64)), pa.array(codes), pa.array(n)], ["part", "code", "n"])
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, held_out, n_tokens, n_known, train_tokens, base_score, score) of every whole text.
 
-    Rows where ``held_out`` isn't true are learned from.  score is the log10
-    probability that the context tree gives the text's bytes and its end, with
-    A-Z as a-z.  base_score is that of its words and one end under counts of
-    the training words, each one higher; n_known of the n_tokens occur there.
+    Rows where ``held_out`` isn't true are learned from.  Texts count as their
+    words, with A-Z as a-z and one space between them, and an end.  score is
+    the log10 probability that the context tree gives these bytes.  base_score
+    is that of the words and the end under counts of the training words, each
+    one higher; n_known of the n_tokens occur there.
     A null text counts as an empty one.  Repeated keys stay separate rows; an
     empty table gives an empty result, and without training rows all bytes are
     equally likely.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = docs.sparkSession.sparkContext.broadcast(train_context_tree(rows.where("not held_out"), "text"))  # 32 MB, always
 
     def dictionaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for a stretch of text: its distinct words, how often training texts have them, and its documents' words by number."""
@@ -138,7 +205,6 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         lines: list[np.ndarray] = []
         learned: list[bool] = []
         keys: list = []
-        scores: list[np.ndarray] = []
         size = 0
 
         def row() -> pa.RecordBatch:
@@ -151,15 +217,13 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
             columns = {
                 "part": pa.array([part_id << 32 | number], pa.int64()), "keys": pa.array([keys], pa.list_(rows_key)), "learned": pa.array([learned], pa.list_(pa.bool_())),
                 "sizes": pa.array([[len(x) for x in lines]], pa.list_(pa.int64())), "line": pa.BinaryArray.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, line.nbytes], np.int32)), pa.py_buffer(line)]),
-                "scores": one(pa.array(np.concatenate(scores))), "words": one(pa.array(list(words), pa.binary()).cast(pa.string())), "times": one(pa.array(times)),
+                "words": one(pa.array(list(words), pa.binary()).cast(pa.string())), "times": one(pa.array(times)),
             }
             return pa.RecordBatch.from_pydict(columns)
 
         for part in text_slices(batches, "text"):
             rows_key = part.column("key").type
             texts = [(t or "").encode().lower() for t in part.column("text").to_pylist()]
-            places, sizes = context_bytes(texts)
-            scores.append(np.add.reduceat(model.value[places], np.cumsum(sizes) - sizes, dtype=float))
             for t in texts:
                 own = t.split()
                 for w in own:
@@ -171,11 +235,11 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
             learned += [not h for h in part.column("held_out").to_pylist()]
             if size > DICTIONARY_BYTES:
                 yield row()
-                number, size, words, lines, learned, keys, scores = number + 1, 0, {}, [], [], [], []
+                number, size, words, lines, learned, keys = number + 1, 0, {}, [], [], []
         if keys:
             yield row()
 
-    schema = f"part long, keys array<{kind}>, learned array<boolean>, sizes array<long>, line binary, scores array<double>, words array<string>, times array<long>"
+    schema = f"part long, keys array<{kind}>, learned array<boolean>, sizes array<long>, line binary, words array<string>, times array<long>"
     parts = saved(rows.mapInArrow(dictionaries, schema), "dictionaries")
     each = parts.select("part", F.posexplode(F.arrays_zip("words", "times")).alias("place", "w")).select("part", "place", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
     counts = saved(each.groupBy("word").agg(F.sum("times").alias("c")), "word-counts")
@@ -184,18 +248,30 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     total, distinct = words + ends, kinds + (ends > 0)
     found = each.join(counts, "word").groupBy("part").agg(F.array_sort(F.collect_list(F.struct("place", "c"))).alias("found")).select("part", F.col("found.c").alias("c"))
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                keys, learned, sizes, line, scores, c = (batch.column(n)[i] for n in ("keys", "learned", "sizes", "line", "scores", "c"))
-                c = c.values.to_numpy().astype(float) if c.is_valid else np.zeros(0)
-                sizes, line = sizes.values.to_numpy(), np.frombuffer(line.as_buffer(), "<i4")
-                doc = np.repeat(np.arange(len(sizes)), sizes)
-                known = np.bincount(doc, c[line] > 0, len(sizes)).astype(np.int64) + (ends > 0)
-                base = np.bincount(doc, np.log10(c + 1)[line], len(sizes)) + np.log10(ends + 1) - (sizes + 1) * np.log10(total + distinct + 1)
-                yield pa.RecordBatch.from_arrays([
-                    keys.values, pa.array([not x for x in learned.as_py()], pa.bool_()), pa.array(sizes + 1), pa.array(known), pa.array(np.full(len(sizes), total, np.int64)), pa.array(base), scores.values,
-                ], list("abcdefg"))
-
-    return parts.drop("words", "times").join(found, "part", "left").select("keys", "learned", "sizes", "line", "scores", "c").mapInArrow(
+    codes = saved(parts.select("part", "learned", "sizes", "line", "words").mapInArrow(_counted_codes, "part long, code long, n long"), "byte-codes")
+    chances = saved(byte_chances(saved(codes.groupBy("code").agg(F.sum("n").alias("n")), "byte-counts")), "byte-chances")
+
+    def add_up(stretch: pa.Table, known_codes: pa.Table) -> pa.Table:
+        keys, learned, sizes, line, words, c = (stretch.column(n)[0] for n in ("keys", "learned", "sizes", "line", "words", "c"))
+        c = c.values.to_numpy().astype(float) if c.is_valid else np.zeros(0)
+        sizes, line = sizes.values.to_numpy(), np.frombuffer(line.as_buffer(), "<i4")
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        known = np.bincount(doc, c[line] > 0, len(sizes)).astype(np.int64) + (ends > 0)
+        base = np.bincount(doc, np.log10(c + 1)[line], len(sizes)) + np.log10(ends + 1) - (sizes + 1) * np.log10(total + distinct + 1)
+        code, chance = known_codes.column("code").to_numpy(), known_codes.column("chance").to_numpy()
+        order = np.argsort(code)
+        code, chance = code[order], chance[order]
+        scores = []
+        for _, texts in spelled(words.values.cast(pa.binary()).to_pylist(), line, sizes):
+            own, lengths = byte_codes(texts)
+            order = np.argsort(own)  # a sorted search stays in the processor's cache
+            each = np.empty(len(own))
+            each[order] = chance[np.searchsorted(code, own[order])]
+            scores.append(np.add.reduceat(each, np.cumsum(lengths) - lengths))
+        return pa.table([
+            keys.values, pa.array([not x for x in learned.as_py()], pa.bool_()), pa.array(sizes + 1), pa.array(known), pa.array(np.full(len(sizes), total, np.int64)), pa.array(base), pa.array(np.concatenate(scores)),
+        ], [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    stretches = parts.drop("times").join(found, "part", "left").groupBy("part")
+    return stretches.cogroup(codes.join(chances, "code").select("part", "code", "chance").groupBy("part")).applyInArrow(
         add_up, f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
