@@ -39,7 +39,7 @@ def pieces_of(text: str) -> list[str]:
 def stem_of(piece: str) -> str | None:
     """The word of a piece that is a word, or one with a comma or full stop behind it."""
     stem = piece[:-1] if piece[-1] in ".," else piece
-    return stem if stem.isalpha() and (stem.isascii() or stem.lower().isalpha()) else None
+    return stem if stem.isalpha() and (stem.isascii() or unicodedata.normalize("NFC", stem).lower().isalpha()) else None
 
 
 def byte_letters() -> list[str]:

@@ -29,15 +29,15 @@ def remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds about SLICE_BYTES of text, or one long row.
+def text_slices(batches: Iterable[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each slice holds about ``size`` bytes of text, or one long row.
 
     After the last one, freed memory goes back to the system: a worker that
     waits for its next task should hold little.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(sizes)]]) if len(sizes) else [0]
         for a, b in zip(starts[:-1], starts[1:], strict=True):
             yield batch.slice(int(a), int(b - a))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import gc
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantwise.llm.bpe import pieces_of, stem_of
+from tenantwise.llm.bpe import pieces_of
 from tenantwise.llm.common import saved, text_slices
 
 
@@ -77,16 +77,21 @@ def plan_windows(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 #: Words that the tokenizers library gets at once.
 PORTION = 20_000
-#: Pieces that a worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
-_words: dict[str, _PieceIds] = {}
+#: Distinct words that a worker remembers, as one Arrow array; beyond that it starts anew.
+REMEMBERED = 2_000_000
+#: Text whose distinct words are looked up together.
+LOOKED_UP_BYTES = 8 << 20
+#: Letters whose lower case or normal form may hold a mark, which parts a word: İ, and scripts where some do.
+PARTED = r"[İ\x{900}-\x{1DFF}\x{2000}-\x{ABFF}\x{D7A4}-\x{10FFFF}]"
+_words: dict[str, _WordIds] = {}
 
 
-class _PieceIds:
+class _WordIds:
     """Token ids of texts by the tokenizers library, which gets each distinct word once.
 
     A piece between white space is mostly a word, or a word and a comma or
-    full stop; other pieces count as words of their own.
+    full stop; other pieces count as words of their own.  Arrow parts the texts
+    and finds the words, so that Python only meets new ones.
     """
 
     def __init__(self, spec: str):
@@ -95,60 +100,80 @@ class _PieceIds:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
-        self.marks = {m: ids[0] for m, ids in marks.items()}
+        marks = [self.tokenizer.encode(m, add_special_tokens=False).ids for m in ",."]
         suffix = self.tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
-        self.plain = bool(suffix) and all(len(ids) == 1 for ids in marks.values())
+        self.plain = bool(suffix) and all(len(ids) == 1 for ids in marks)
+        self.comma, self.stop = (ids[0] for ids in marks) if self.plain else (-1, -1)
         self.clear()
 
     def clear(self) -> None:
-        self.forget_pieces()
-        self.number: dict[str, int] = {}  # words
+        self.words = pa.array([], pa.string())
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def forget_pieces(self) -> None:
-        self.at: dict[str, int] = {}
-        self.word, self.mark = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of each piece: its word's number, and its mark's id or -1
+    def letters_only(self, words: pa.Array) -> pa.Array:
+        """Which words of letters the tokenizer surely leaves whole."""
+        return pc.and_(pc.utf8_is_alpha(words), pc.invert(pc.match_substring_regex(words, PARTED))) if self.plain else pa.array(np.zeros(len(words), bool))
 
-    def learn(self, pieces: list[str]) -> None:
-        stems = [stem_of(p) or p for p in pieces] if self.plain else pieces
-        new = [w for w in set(stems) if w not in self.number]
+    def each_encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([len(c) for c in coded], np.int64), np.fromiter(chain.from_iterable(coded), np.uint32)
+
+    def learn(self, new: pa.Array) -> np.ndarray:
+        """Encode distinct new words; their numbers."""
+        whole = self.letters_only(new).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(whole), np.flatnonzero(~whole)])
+        words, joined = new.take(pa.array(order)), int(whole.sum())
         sizes, ids = [], [self.ids]
-        line, others = ([w for w in new if (self.plain and w.isalpha() and stem_of(w) == w) is kind] for kind in (True, False))
-        for first in range(0, len(line), PORTION):  # each word's last token ends it, so they can go in one text
-            portion = line[first : first + PORTION]
-            coded = np.array(self.tokenizer.encode(" ".join(portion), add_special_tokens=False).ids, np.uint32)
-            sizes.append(np.diff(np.flatnonzero(self.ends[coded]), prepend=-1))
-            ids.append(coded)
-            if len(sizes[-1]) != len(portion):
-                raise ValueError("the tokenizer parts a word of letters in two")
-        for first in range(0, len(others), PORTION):
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(others[first : first + PORTION], add_special_tokens=False)]
-            sizes.append(np.array([len(c) for c in coded]))
-            ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
-        self.number.update(zip([*line, *others], range(len(self.number), len(self.number) + len(new)), strict=True))
-        if new:
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
-            self.ids = np.concatenate(ids)
-        self.at.update(zip(pieces, range(len(self.at), len(self.at) + len(pieces)), strict=True))
-        word = np.fromiter(map(self.number.__getitem__, stems), np.int64, len(stems))
-        mark = [-1 if len(s) == len(p) else self.marks[p[-1]] for p, s in zip(pieces, stems, strict=True)]
-        self.word, self.mark = np.concatenate([self.word, word]), np.concatenate([self.mark, np.array(mark, np.int64)])
-
-    def of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        for first, until in [(0, joined), (joined, len(words))]:
+            for at in range(first, until, PORTION):
+                portion = words.slice(at, min(PORTION, until - at)).to_pylist()
+                if at < joined:  # each word's last token ends it, so they can go in one text
+                    coded = np.array(self.tokenizer.encode_batch_fast([" ".join(portion)], add_special_tokens=False)[0].ids, np.uint32)
+                    own = np.diff(np.flatnonzero(self.ends[coded]), prepend=-1)
+                else:
+                    own, coded = self.each_encoded(portion)
+                sizes.append(own)
+                ids.append(coded)
+        numbers = np.empty(len(new), np.int64)
+        numbers[order] = np.arange(len(self.words), len(self.words) + len(new))
+        self.words = pa.concat_arrays([self.words, words])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+        self.ids = np.concatenate(ids)
+        return numbers
+
+    def look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For distinct pieces: the number of each one's word, and the id of the mark behind it or -1.
+
+        Latin-1 pieces are lowered first: their tokens are the same, and there are fewer words.
+        """
+        pieces = pc.if_else(pc.match_substring_regex(pieces, r"[^\x{00}-\x{FF}]|<\|"), pieces, pc.utf8_lower(pieces))
+        comma, stop = pc.ends_with(pieces, ","), pc.ends_with(pieces, ".")
+        stems = pc.if_else(pc.or_(comma, stop), pc.utf8_slice_codeunits(pieces, 0, -1), pieces)
+        whole = self.letters_only(stems)
+        coded = pc.if_else(whole, stems, pieces).dictionary_encode()
+        if len(self.words) > REMEMBERED:
+            self.clear()
+        number = pc.index_in(coded.dictionary, value_set=self.words)
+        new = number.is_null()
+        number = number.fill_null(0).to_numpy().astype(np.int64)
+        if pc.any(new).as_py():
+            number[new.to_numpy(zero_copy_only=False)] = self.learn(coded.dictionary.filter(new))
+        whole, comma, stop = (x.to_numpy(zero_copy_only=False) for x in (whole, comma, stop))
+        return number[coded.indices.to_numpy()], np.where(whole & comma, self.comma, np.where(whole & stop, self.stop, -1))
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and where each text's begin."""
-        new = set().union(*texts) - self.at.keys()
-        if len(self.at) + len(new) > REMEMBERED:
-            self.forget_pieces()
-            new = set().union(*texts)
-            if len(self.number) > REMEMBERED:
-                self.clear()
-        if new:
-            self.learn(list(new))
-        rows = np.fromiter(map(self.at.__getitem__, chain.from_iterable(texts)), np.int64)
-        word, mark = self.word[rows], self.mark[rows]
+        texts = texts.fill_null("")
+        if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():  # white space to Arrow, but not to the tokenizer
+            lists = pa.array([pieces_of(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            lists = pc.utf8_split_whitespace(texts)
+        coded = lists.flatten().dictionary_encode()
+        word, mark = self.look_up(coded.dictionary)
+        at = coded.indices.to_numpy()
+        word, mark = word[at], mark[at]
         own = self.starts[word + 1] - self.starts[word]
         ends = np.cumsum(own + (mark >= 0))
         flat, marked = np.empty(ends[-1] if len(ends) else 0, np.uint32), np.zeros(ends[-1] if len(ends) else 0, bool)
@@ -156,7 +181,7 @@ class _PieceIds:
         flat[marked] = mark[mark >= 0]
         until = np.cumsum(own)
         flat[~marked] = self.ids[np.repeat(self.starts[word] - until + own, own) + np.arange(until[-1] if len(until) else 0)]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)]
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])].astype(np.int64)
         return flat, bounds
 
 
@@ -173,11 +198,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, k
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _words:
             _words.clear()
-            _words[tokenizer] = _PieceIds(spec.value)
-        gc.disable()  # millions of small objects and no cycles among them
+            _words[tokenizer] = _WordIds(spec.value)
         seen, part_id = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for part in text_slices(batches, text):
-            ids, bounds = _words[tokenizer].of([pieces_of(t or "") for t in part.column(text).to_pylist()])
+        for part in text_slices(batches, text, LOOKED_UP_BYTES):
+            ids, bounds = _words[tokenizer].of(part.column(text))
             rows, out = [], []
             for i in range(part.num_rows):
                 own = np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id)).astype("<u4")
