@@ -14,6 +14,8 @@ sound when one tenant, product or customer holds a third of all rows:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -512,36 +514,113 @@ def global_top_products(wh: Warehouse, k: int = 5) -> DataFrame:
 
 
 # ----------------------------------------------------------------- overview
-def overview(wh: Warehouse, as_of=None) -> DataFrame:
-    """Overview dashboard per tenant over all time, in one row per tenant."""
-    fin = finance_kpis(wh, period=None, as_of=as_of)
-    orders = wh.ledger.groupBy("company_id").agg(F.count(F.lit(1)).alias("total_orders"))
-    mkt = wh.fact_marketing.groupBy("company_id").agg(
-        F.sum("spend").alias("sp"), F.sum("revenue_attributed").alias("ra"))
-    act = customer_activity(wh, period=None)
+def _sales_side(wh: Warehouse, period, as_of) -> DataFrame:
+    """One pass over all sales lines and bookings: every figure of the overview that rests on them.
+
+    A tenant with a line or booking of any status has a row.  Facts are first
+    summed to customer and channel; each such cell then counts once for its
+    channel and once for its customer, so both views share the pass.
+    """
+    inside = F.lit(True) if period is None else F.coalesce(in_period_ts("txn_date", period, as_of), F.lit(False))
+    this_month = to_as_of(as_of).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    last_month = (this_month - dt.timedelta(days=1)).replace(day=1)
+    columns = ["company_id", "customer_id", "channel", "status", "line_total", "gross_profit"]
+    rows = (wh.fact_sales.select(*columns, F.col("order_date").alias("txn_date"))
+            .unionByName(wh.bookings.select(*columns, F.col("booking_date").cast("timestamp_ntz").alias("txn_date"))))
+    done, ts = F.coalesce(F.col("status") == "completed", F.lit(False)), F.col("txn_date")
+    sums = {
+        "revenue": F.when(done & inside, F.col("line_total")), "profit": F.when(done & inside, F.col("gross_profit")),
+        "before": F.when(done & (ts >= ntz_lit(last_month)) & (ts < ntz_lit(this_month)), F.col("line_total")),
+        "since": F.when(done & (ts >= ntz_lit(this_month)), F.col("line_total")),
+    }
+    cells = rows.groupBy("company_id", "channel", "customer_id").agg(
+        F.count_if(done & inside).alias("n"), *[F.sum(c).alias(name) for name, c in sums.items()])
+    view = F.explode(F.array(
+        F.struct(F.lit("channel").alias("of"), F.col("channel").alias("channel"), F.lit(None).cast("long").alias("customer_id")),
+        F.struct(F.lit("customer").alias("of"), F.lit(None).cast("string").alias("channel"), F.col("customer_id").alias("customer_id"))))
+    views = (cells.select("company_id", view.alias("v"), "n", *sums).groupBy("company_id", "v")
+             .agg(F.sum("n").alias("n"), *[F.sum(name).alias(name) for name in sums]))
+    channel = F.col("v.of") == "channel"
+    buyer = (F.col("v.of") == "customer") & F.col("v.customer_id").isNotNull()
+    # lowest first: most revenue, then name, missing ones last
+    place = F.struct(F.col("revenue").isNull(), -F.col("revenue"), F.col("v.channel").isNull(), F.col("v.channel"))
+    return views.groupBy("company_id").agg(
+        F.sum(F.when(channel, F.col("n"))).alias("total_orders"),
+        *[F.sum(F.when(channel, F.col(name))).alias(name) for name in sums],
+        F.min_by("v.channel", F.when(channel & (F.col("n") > 0), place)).alias("best_channel"),
+        F.count_if(buyer & (F.col("n") > 0)).alias("active_customers"),
+        F.count_if(buyer & (F.col("n") > 1)).alias("repeat_customers"))
+
+
+def _expense_side(wh: Warehouse, period, as_of, months: int = 3) -> DataFrame:
+    """One pass over all expenses: the period's total, and the mean of the latest months that have rows."""
+    inside = F.lit(True) if period is None else in_period_date("date", period, as_of)
+    monthly = wh.expenses.groupBy("company_id", month_start("date").alias("month")).agg(
+        F.sum("amount").alias("total"), F.sum(F.when(inside, F.col("amount"))).alias("expenses"))
+    dated = F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", F.col("total").cast("double").alias("total"))))
+    each = monthly.groupBy("company_id").agg(F.sum("expenses").alias("expenses"), dated.alias("months"))
+    latest = F.slice(F.sort_array("months", asc=False), 1, months)
+    total = F.aggregate(latest, F.lit(0.0), lambda a, m: a + F.coalesce(m["total"], F.lit(0.0)))
+    return each.select("company_id", "expenses", F.when(F.size(latest) > 0, total / F.size(latest)).alias("monthly_burn"))
+
+
+def _marketing_side(wh: Warehouse, period, as_of) -> DataFrame:
+    """One pass over all marketing records: the period's totals, and the campaign name with the best all-time return."""
+    inside = F.lit(True) if period is None else in_period_date("date", period, as_of)
+    per_id = wh.fact_marketing.groupBy("company_id", "campaign_id").agg(
+        F.sum("spend").alias("spend"), F.sum("revenue_attributed").alias("revenue"),
+        F.sum(F.when(inside, F.col("spend"))).alias("spent"), F.sum(F.when(inside, F.col("revenue_attributed"))).alias("attributed"))
+    by_name = (per_id.join(wh.campaigns.select("company_id", "campaign_id", "campaign_name"), ["company_id", "campaign_id"])
+               .groupBy("company_id", "campaign_name").agg(*[F.sum(c).alias(c) for c in ("spend", "revenue", "spent", "attributed")]))
+    roi = ratio(F.col("revenue") - F.col("spend"), F.col("spend"))
+    place = F.struct(roi.isNull(), -roi, F.col("campaign_name").isNull(), F.col("campaign_name"))
+    return by_name.groupBy("company_id").agg(
+        F.sum("spent").alias("spent"), F.sum("attributed").alias("attributed"),
+        F.min_by("campaign_name", place).alias("campaign"), F.lit(True).alias("has_marketing"))
+
+
+def overview(wh: Warehouse, period: str | None = None, as_of=None) -> DataFrame:
+    """Overview dashboard in one row per tenant that has sales lines, bookings or expenses of any date.
+
+    The period bounds revenue, profits, expenses, orders, channel, marketing
+    totals and buyers; cash, burn, best campaign, churn risk, segments and the
+    trend of calendar months don't depend on it.  Each fact table is read once.
+    """
+    closing = (wh.balances.filter(F.col("date").isNotNull()).groupBy("company_id")
+               .agg(F.max_by("closing_balance", F.struct("date", "balance_id")).alias("closing")))
+    moved = wh.transactions.groupBy("company_id").agg(F.sum("signed_amount").alias("moved"))
     tenant_of = wh.customers.select("customer_id", "company_id")
     churn = (wh.metrics.filter(F.col("churn_risk_score") > 0.7).join(tenant_of, "customer_id", "inner")
              .groupBy("company_id").agg(F.count(F.lit(1)).alias("churn_risk_high")))
     seg = (segment_counts(wh).filter(F.col("segment").isNotNull()).groupBy("company_id")
            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("segment", "cnt")))).alias("segments")))
-    j = (fin.join(orders, "company_id", "left").join(top_channel(wh), "company_id", "left")
-         .join(revenue_trend(wh, as_of).select("company_id", F.col("trend").alias("revenue_trend")), "company_id", "left")
-         .join(mkt, "company_id", "left").join(best_campaign(wh), "company_id", "left")
-         .join(act, "company_id", "left").join(churn, "company_id", "left").join(seg, "company_id", "left"))
-    total_orders = F.coalesce(F.col("total_orders"), F.lit(0))
-    spend = F.coalesce(money("sp"), zero_money())
-    attributed = F.coalesce(money("ra"), zero_money())
+    j = _sales_side(wh, period, as_of).join(_expense_side(wh, period, as_of), "company_id", "full")
+    for part in (closing, moved, _marketing_side(wh, period, as_of), churn, seg):
+        j = j.join(part, "company_id", "left")
+
+    def total(name):
+        return F.coalesce(money(name), zero_money())
+
+    def count(name):
+        return F.coalesce(F.col(name), F.lit(0)).cast("long")
+
+    revenue, expenses, spend, attributed = total("revenue"), total("expenses"), total("spent"), total("attributed")
+    net = money(revenue - expenses)
+    cash = money(F.when(F.col("closing").isNull() | (F.col("closing") == 0), total("moved")).otherwise(F.col("closing")))
+    burn = F.coalesce(F.col("monthly_burn"), F.lit(0.0))
+    orders = count("total_orders")
     return j.select(
-        "company_id", "total_revenue", "total_expenses", "gross_profit", "net_profit", "profit_margin",
-        "cash_in_bank", "monthly_burn", "cash_runway_months",
-        total_orders.cast("long").alias("total_orders"),
-        _rate(F.col("total_revenue"), total_orders, 2).alias("avg_order_value"),
-        "top_channel", "revenue_trend",
+        "company_id", revenue.alias("total_revenue"), expenses.alias("total_expenses"), total("profit").alias("gross_profit"),
+        net.alias("net_profit"), _rate(net, revenue, 1, 100.0).alias("profit_margin"),
+        cash.alias("cash_in_bank"), burn.alias("monthly_burn"), _rate(cash, burn, 1).alias("cash_runway_months"),
+        orders.alias("total_orders"), _rate(revenue, orders, 2).alias("avg_order_value"),
+        F.when(orders > 0, F.col("best_channel")).otherwise(F.lit("N/A")).alias("top_channel"),
+        F.when(total("since") >= total("before"), F.lit("up")).otherwise(F.lit("down")).alias("revenue_trend"),
         spend.alias("total_spend"), attributed.alias("total_attributed"),
         _rate(attributed - spend, spend, 2).alias("overall_roi"),
-        "best_campaign",
-        F.coalesce(F.col("active_customers"), F.lit(0)).cast("long").alias("active_customers"),
-        F.coalesce(F.col("repeat_rate"), F.lit(0.0)).alias("repeat_rate"),
-        F.coalesce(F.col("churn_risk_high"), F.lit(0)).cast("long").alias("churn_risk_high"),
+        F.when(F.col("has_marketing"), F.col("campaign")).otherwise(F.lit("N/A")).alias("best_campaign"),
+        count("active_customers").alias("active_customers"),
+        _rate(count("repeat_customers"), count("active_customers"), 1, 100.0).alias("repeat_rate"),
+        count("churn_risk_high").alias("churn_risk_high"),
         F.coalesce(F.col("segments"), F.create_map().cast("map<string,bigint>")).alias("segments"),
     )

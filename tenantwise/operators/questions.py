@@ -259,9 +259,15 @@ def kpi_alerts(wh: Warehouse, period: str | None = "last_3_months", as_of=None)
 
 
 # ------------------------------------------------------------------- money
+def _currency_code(code: Column) -> Column:
+    """A code as typed, in capitals without outer spaces; the default where there is none."""
+    typed = F.upper(F.trim(code))
+    return F.when(typed != "", typed).otherwise(F.lit(DEFAULT_CURRENCY))
+
+
 def currency_symbol(code: Column) -> Column:
     """Display prefix of a currency code; unknown codes print as the code and a space."""
-    c = F.upper(F.coalesce(code, F.lit(DEFAULT_CURRENCY)))
+    c = _currency_code(code)
     expr = F.concat(c, F.lit(" "))
     for k, sym in CURRENCY_SYMBOLS.items():
         expr = F.when(c == k, F.lit(sym)).otherwise(expr)
@@ -282,5 +288,5 @@ def format_money(amounts: DataFrame, amount_col: str, currencies: DataFrame | No
     amount = F.col(amount_col).cast("double")
     text = F.concat(F.when(amount < 0, F.lit("-")).otherwise(F.lit("")), currency_symbol(F.col("currency")),
                     F.format_number(F.abs(F.round(amount, 2)), 2))
-    return df.withColumn("currency", F.upper(F.coalesce(F.col("currency"), F.lit(DEFAULT_CURRENCY)))) \
+    return df.withColumn("currency", _currency_code(F.col("currency"))) \
         .withColumn("display", text)

@@ -21,6 +21,7 @@ from tenantwise.operators import (
     kpis,
     quality,
     questions,
+    references,
     reports,
     views,
 )
@@ -29,8 +30,8 @@ from tenantwise.plans.warehouse import Warehouse
 from tenantwise.session import scratch_dir
 from tenantwise.sources import tenant_store
 from tenantwise.streaming import daily_revenue, upload_ingest
-from tenantwise.sources.readers import read_table
-from tenantwise.sources.schemas import CONVERSATIONS_SCHEMA, RAW_TABLES
+from tenantwise.sources.readers import file_header, read_table
+from tenantwise.sources.schemas import COMPANIES_SCHEMA, CONVERSATIONS_SCHEMA, QUESTIONS_SCHEMA, RAW_TABLES, USERS_SCHEMA
 
 
 def _wh(spark: SparkSession, path: str) -> Warehouse:
@@ -45,6 +46,14 @@ def _stored(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
 
 
 # ------------------------------------------------------------------ cleaning
+def clean_companies(spark: SparkSession, path: str) -> DataFrame:
+    return cleaning.clean_companies(read_table(spark, path, "companies", schema=COMPANIES_SCHEMA))
+
+
+def clean_users(spark: SparkSession, path: str) -> DataFrame:
+    return cleaning.clean_users(read_table(spark, path, "users", schema=USERS_SCHEMA))
+
+
 def clean_customers(spark: SparkSession, path: str) -> DataFrame:
     return _wh(spark, path).customers
 
@@ -299,7 +308,11 @@ def customer_activity(spark: SparkSession, path: str, period: str = "last_3_mont
 
 def overview(spark: SparkSession, path: str, as_of=None, target: str | None = None) -> DataFrame:
     """The overview of every tenant, written as a dashboard table."""
-    return _stored(dashboards.overview(_wh(spark, path), as_of), "overview", target)
+    return _stored(dashboards.overview(_wh(spark, path), None, as_of), "overview", target)
+
+
+def overview_by_period(spark: SparkSession, path: str, period: str | None = "last_3_months", as_of=None) -> DataFrame:
+    return dashboards.overview(_wh(spark, path), period, as_of)
 
 
 def monthly_profit_trend(spark: SparkSession, path: str, period: str = "last_3_months", as_of=None) -> DataFrame:
@@ -523,7 +536,16 @@ def profile_tables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def route_uploads(spark: SparkSession, path: str) -> DataFrame:
-    return quality.route_uploads(spark, quality.table_headers(_raw_tables(_wh(spark, path))))
+    """Each stored table stands for one uploaded file, routed by the header that it really has."""
+    return quality.route_uploads(spark, {f"{name}.csv": file_header(spark, path, name) for name in RAW_TABLES})
+
+
+def check_references(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Count broken foreign keys, and write the orphaned rows of each key to a folder of their own."""
+    tables = {**_raw_tables(_wh(spark, path)), "companies": read_table(spark, path, "companies", schema=COMPANIES_SCHEMA),
+              "users": read_table(spark, path, "users", schema=USERS_SCHEMA)}
+    references.write_orphans(tables, target or scratch_dir(spark, "orphans"))
+    return references.check_references(tables)
 
 
 # The jobs below change stored tables.  They work on a copy of the raw ones in a
@@ -591,6 +613,16 @@ def suggest_actions(spark: SparkSession, path: str) -> DataFrame:
     return questions.suggest_actions(read_table(spark, path, "conversations", schema=CONVERSATIONS_SCHEMA))
 
 
+def answer_questions(spark: SparkSession, path: str) -> DataFrame:
+    return questions.answer_questions(_wh(spark, path), read_table(spark, path, "questions", schema=QUESTIONS_SCHEMA))
+
+
+def format_money(spark: SparkSession, path: str) -> DataFrame:
+    """Each tenant's revenue as text in its currency."""
+    companies = read_table(spark, path, "companies", schema=COMPANIES_SCHEMA)
+    return questions.format_money(kpis.kpi_revenue(_wh(spark, path)), "revenue", companies)
+
+
 def summarise_results(spark: SparkSession, path: str) -> DataFrame:
     """Each tenant's top products by revenue, summarised as one short text."""
     wh = _wh(spark, path)

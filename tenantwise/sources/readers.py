@@ -36,10 +36,19 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header -> the declared schema, columns bound by header name."""
+def file_header(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> list[str]:
+    """The column names that a stored file really has, whatever its table declares."""
+    return spark.read.option("header", True).format(fmt).load(table_path(base, name, fmt)).columns
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """CSV with a header -> the declared schema, columns bound by header name.
+
+    ``multi_line`` allows line breaks inside quoted values; each file is then
+    read by one task, where Spark otherwise splits large files.
+    """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", True).csv(path))
+           .option("multiLine", multi_line).csv(path))
     by_name = {c.strip().lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:

@@ -87,8 +87,7 @@ TENANT_TABLES: tuple[str, ...] = (
     "service_bookings", "cash_transactions", "expenses", "cash_balances",
 )
 
-# Optional application tables (tenants and users); no upload delivers them,
-# but their cleaners accept them when present.
+# Tables of the application itself: tenants, users and what they asked.
 COMPANIES_SCHEMA = _schema(
     ("company_id", L), ("company_name", S), ("industry", S), ("country", S),
     ("currency", S), ("created_at", S),
@@ -98,5 +97,7 @@ USERS_SCHEMA = _schema(
     ("created_at", S),
 )
 
+QUESTIONS_SCHEMA = _schema(("question_id", L), ("company_id", L), ("user_id", L), ("asked_at", S), ("text", S))
+
 # Chat turns of the question assistant: one row per turn of a conversation.
 CONVERSATIONS_SCHEMA = _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S))

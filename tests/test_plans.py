@@ -35,3 +35,11 @@ def test_forest_runs_python_in_grouped_batches(spark, data_dir, capsys):
 def test_top_k_limits_before_the_shuffle(spark, data_dir, capsys):
     plan = _plan(capsys, jobs.kpi_top_products(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_overview_reads_each_fact_table_once(spark, data_dir, capsys):
+    plan = _plan(capsys, jobs.overview_by_period(spark, f"{data_dir}/sf0.001", None))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    for column in ("order_item_id", "quantity", "booking_date", "recurring_flag", "closing_balance", "revenue_attributed"):
+        assert sum(f"{column}:" in s for s in scans) <= 1, column
+    assert sum("quantity:" in s for s in scans) == 1
