@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantwise.llm.common import text_slices
+from tenantwise.llm.common import saved, text_slices
 
 LETTER = regex.compile(r"\p{L}")
 #: Bytes that the network reads at a stretch; its memory is empty at each end.
 WINDOW = 64
 LANES = 2048
 UNKNOWN = "und"
+#: Documents that a language is learned from at least, however many languages there are.
+LEAST = 50
+#: Range of the hashes that documents are drawn by.
+PLACES = 1 << 40
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -145,21 +150,29 @@ class ByteNetwork:
 
 
 def train_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", most: int = 4_000) -> ByteNetwork | None:
-    """Learn the languages that ``lang`` names, from at most ``most`` documents: those whose ids have the smallest hashes.
+    """Learn every language that ``lang`` names, each from the documents with the smallest hashes.
 
-    Up to 16 windows spread over each chosen text are learned from.  Null
-    languages and texts without a letter teach nothing; None if nothing is left.
+    ``most`` documents are shared out equally between the languages, and each
+    has LEAST at least, or all of its own if there are fewer.  Up to 16 windows
+    spread over each chosen text are learned from.  Null languages and texts
+    without a letter teach nothing; None if nothing is left.
     """
-    usable = F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")
-    chosen = docs.where(usable).select(F.xxhash64(key).alias("h"), F.col(key).alias("k")).orderBy("h", "k").limit(most)
+    place = F.pmod(F.xxhash64(key, text), F.lit(PLACES))
+    usable = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).withColumn("_place", place)
+    sizes = saved(usable.groupBy(lang).agg(F.approx_count_distinct("_place").alias("_size"), F.min("_place").alias("_lowest")), "languages")
+    share = max(LEAST, most // max(1, sizes.count()))
     every = F.greatest(F.lit(1), F.ceil(F.length(text) / (16 * WINDOW)))
     parts = F.transform(F.sequence(F.lit(0), F.least(F.lit(15), F.floor((F.length(text) - 1) / WINDOW)).cast("int")), lambda i: F.substring(F.col(text), (i * every * WINDOW + 1).cast("int"), F.lit(WINDOW)))
-    rows = docs.where(usable).join(F.broadcast(chosen.select(F.col("k").alias(key)).distinct()), key, "left_semi").select(key, lang, parts.alias("parts")).collect()  # bounded by ``most``
-    rows.sort(key=lambda r: (r[key], r[lang], r["parts"]))
-    names = sorted({r[lang] for r in rows})
+    # places are spread evenly: the lowest ones hold twice a share, of which the surplus goes below
+    low = (F.col("_place") == F.col("_lowest")) | (F.col("_place").cast("double") * F.col("_size") < F.lit(float(PLACES * (2 * share + 50))))
+    drawn = usable.join(F.broadcast(sizes), lang).where(low).select(F.col(lang).alias("lang"), F.col("_place").alias("place"), parts.alias("parts")).distinct().collect()
+    drawn.sort(key=lambda r: (r["lang"], r["place"], r["parts"]))
+    rows = [r for _, own in groupby(drawn, key=lambda r: r["lang"]) for r in islice(own, share)]
+    names = sorted({r["lang"] for r in rows})
     if not names:
         return None
-    pieces = [(p.encode()[:WINDOW], names.index(r[lang])) for r in rows for p in r["parts"] if p]
+    number = {name: k for k, name in enumerate(names)}
+    pieces = [(p.encode()[:WINDOW], number[r["lang"]]) for r in rows for p in r["parts"] if p]
     network = ByteNetwork.new(names)
     if len(names) > 1:
         network.train(np.concatenate([windows(p) for p, _ in pieces]), np.array([len(p) for p, _ in pieces]), np.array([k for _, k in pieces]))
