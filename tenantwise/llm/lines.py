@@ -16,6 +16,10 @@ SYMBOLS = "#*$%&|<>"
 BARS = "|»›•·>"
 MARKS = ".,;:!?…。、！？"
 REPEATED = 8
+#: A menu has so many items in a row at least, each of so many words and characters at most.
+MENU_LINES = 5
+ITEM_WORDS = 4
+ITEM_CHARS = 40
 
 #: Wording of notices and page furniture rather than of a page's own text.
 BOILERPLATE = (
@@ -68,13 +72,41 @@ def line_fault(line: str) -> str | None:
     return None
 
 
+def menu_lines(lines: list[str]) -> set[int]:
+    """Places of the lines that make up menus with one item a line.
+
+    A menu is a run of short lines without end punctuation; empty lines don't
+    part it.  Fewer of them are headings or short lines of the text, and a run
+    after a longer line that ends with a colon is a list which that line opens.
+    """
+    found: set[int] = set()
+    run: list[int] = []
+    opened = False
+    for i, line in enumerate(lines):
+        line = line.strip(SPACES)
+        if not line:
+            continue
+        short = len(line) <= ITEM_CHARS and len(line.encode().split()) <= ITEM_WORDS
+        if short and not line.rstrip("\"'”’)").endswith(tuple(MARKS)):
+            run.append(i)
+            continue
+        if len(run) >= MENU_LINES and not opened:
+            found.update(run)
+        run, opened = [], not short and line.endswith((":", "："))
+    if len(run) >= MENU_LINES and not opened:
+        found.update(run)
+    return found
+
+
 def clean_text(text: str | None) -> tuple[str, int, int]:
     """What remains of a text, the characters in words that it had, and those that it lost."""
     kept, total, lost = [], 0, 0
-    for line in (text or "").split("\n"):
+    lines = (text or "").split("\n")
+    menus = menu_lines(lines)
+    for i, line in enumerate(lines):
         size = len(line) - count_of(line, SPACES)
         total += size
-        if line_fault(line):
+        if i in menus or line_fault(line):
             lost += size
         else:
             kept.append(line)
