@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantwise.llm import bpe, context_tree, language, lines, packing, quality, simhash, surrogates, vectors, wrappers
+from tenantwise.llm import alignment, bpe, context_tree, exact, language, lines, merkle, packing, quality, simhash, surrogates, vectors, wrappers
 from tenantwise.llm.common import remainder
 
 
@@ -77,3 +77,21 @@ def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every document's token ids and their decoding, as digests."""
     return bpe.encode_digests(table(spark, path, "documents"), tokenizer_file())
+
+
+def exact_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of each group stays."""
+    return exact.exact_copies(table(spark, path, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(table(spark, path, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def dataset_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Merkle proofs of every document, checked against a copy in which a third of the texts are in lower case."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = F.when(remainder("doc_id", 3) == 0, F.translate("text", letters, letters.lower())).otherwise(F.col("text"))
+    return merkle.manifest(table(spark, path, "documents"), received={"text": text})
