@@ -27,7 +27,7 @@ from tenantwise.llm.common import saved, text_slices
 #: The words of the byte-level tokenizer: its merges never cross them.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose irregular pairs are counted together before they are shuffled.
-STRETCH_BYTES = 16 << 20
+STRETCH_BYTES = 6 << 20
 #: Text that is aligned at once.
 ALIGNED_BYTES = 1 << 20
 
@@ -158,24 +158,21 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_
             return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(n, kinds[c]) for c in names], names)
 
         def stretch() -> Iterator[pa.RecordBatch]:
-            codes = np.concatenate([a * n_b + b for _, _, a, b, _ in held])
-            regular = np.concatenate([r for *_, r in held])
-            pairs, place, times = np.unique(codes[~regular], return_inverse=True, return_counts=True)
-            link = np.empty(len(codes), np.int32)
-            link[regular], link[~regular] = codes[regular] // n_b, n_a + place
-            start = 0
-            for keys, each, a, _, _ in held:
+            pairs, place, times = np.unique(np.concatenate([p for *_, p in held]), return_inverse=True, return_counts=True)
+            place, start = (n_a + place).astype(np.int32), 0
+            for keys, each, link, own in held:
+                link[link < 0] = place[start : start + len(own)]
+                start += len(own)
                 bounds = np.concatenate([[0], np.cumsum(each["n_links"])]).astype(np.int32)
-                links = pa.ListArray.from_arrays(pa.array(bounds), pa.array(link[start : start + len(a)]))
+                links = pa.ListArray.from_arrays(pa.array(bounds), pa.array(link))
                 yield row(key=keys, links=links, part=pa.array(np.full(len(keys), part)), **{c: pa.array(v) for c, v in each.items()})
-                start += len(a)
             yield row(part=pa.array([part]), pairs=pa.array([pairs]), times=pa.array([times]))
 
         for piece in text_slices(batches, "text", ALIGNED_BYTES):
             kinds = dict(zip(names, [piece.schema.field("key").type, *[pa.int64()] * 4, pa.string(), pa.list_(pa.int32()), pa.int64(), *[pa.list_(pa.int64())] * 3], strict=True))
             each, a, b, regular = both.align(piece.column("text").to_pylist())
             regular_times += np.bincount(a[regular], minlength=n_a)
-            held.append((piece.column("key"), each, a, b, regular))
+            held.append((piece.column("key"), each, np.where(regular, a, -1).astype(np.int32), (a * n_b + b)[~regular]))
             size += piece.nbytes
             if size > STRETCH_BYTES:
                 yield from stretch()
