@@ -559,9 +559,13 @@ def _expense_side(wh: Warehouse, period, as_of, months: int = 3) -> DataFrame:
         F.sum("amount").alias("total"), F.sum(F.when(inside, F.col("amount"))).alias("expenses"))
     dated = F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", F.col("total").cast("double").alias("total"))))
     each = monthly.groupBy("company_id").agg(F.sum("expenses").alias("expenses"), dated.alias("months"))
-    latest = F.slice(F.sort_array("months", asc=False), 1, months)
-    total = F.aggregate(latest, F.lit(0.0), lambda a, m: a + F.coalesce(m["total"], F.lit(0.0)))
-    return each.select("company_id", "expenses", F.when(F.size(latest) > 0, total / F.size(latest)).alias("monthly_burn"))
+    return each.select("company_id", "expenses", mean_of_latest("months", months).alias("monthly_burn"))
+
+
+def mean_of_latest(totals: str, n: int) -> F.Column:
+    """Mean of the latest n of (month, total) pairs; months without a single amount don't count, as in an average."""
+    known = F.filter(F.slice(F.sort_array(totals, asc=False), 1, n), lambda m: m["total"].isNotNull())
+    return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, m: a + m["total"]) / F.size(known))
 
 
 def _marketing_side(wh: Warehouse, period, as_of) -> DataFrame:

@@ -78,7 +78,9 @@ def write_table(df: DataFrame, path: str, tenant_col: str | None, date_col: str
 
 
 def read_warehouse(spark: SparkSession, target: str, names=None) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(os.path.join(target, n)) for n in (names or WAREHOUSE_LAYOUT)}
+    """The written tables with their own types, also where a folder holds no row or tenants are folder names."""
+    schemas = {n: df.schema for n, df in star_tables(Warehouse(spark)).items()}
+    return {n: spark.read.schema(schemas[n]).parquet(os.path.join(target, n)) for n in (names or WAREHOUSE_LAYOUT)}
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

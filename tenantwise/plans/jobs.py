@@ -25,7 +25,7 @@ from tenantwise.operators import (
     reports,
     views,
 )
-from tenantwise.plans import etl
+from tenantwise.plans import etl, refresh
 from tenantwise.plans.warehouse import Warehouse
 from tenantwise.session import scratch_dir
 from tenantwise.sources import tenant_store
@@ -604,6 +604,13 @@ def run_etl(spark: SparkSession, path: str, target: str | None = None) -> DataFr
     return etl.run_etl(spark, path, target)
 
 
+def refresh_dashboards(spark: SparkSession, path: str, target: str | None = None, as_of=None) -> DataFrame:
+    """Load the warehouse into ``target`` and build every dashboard for every period from it."""
+    target = target or scratch_dir(spark, "warehouse")
+    etl.run_etl(spark, path, target)
+    return refresh.refresh_dashboards(etl.read_warehouse(spark, target), target, as_of)
+
+
 # ------------------------------------------------------ questions and alerts
 def classify_questions(spark: SparkSession, path: str) -> DataFrame:
     return questions.classify_questions(read_table(spark, path, "conversations", schema=CONVERSATIONS_SCHEMA))

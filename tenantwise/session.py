@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SQL_SETTINGS = {
     # adaptive execution: coalesce small shuffles, split skewed join
@@ -72,3 +72,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for job outputs under the session's checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written to a fresh folder of their own, so that several uses compute them once."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
