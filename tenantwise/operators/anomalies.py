@@ -160,9 +160,9 @@ def action_topic(type_col: Column) -> Column:
     return first_match(type_col, ACTION_TOPICS, "general")
 
 
-def all_anomalies(wh: Warehouse, detectors: Sequence[str] = DEFAULT_DETECTORS,
-                  forest: DataFrame | None = None) -> DataFrame:
-    """Every detector's findings in one ranked table per tenant.
+def found_anomalies(wh: Warehouse, detectors: Sequence[str] = DEFAULT_DETECTORS,
+                    forest: DataFrame | None = None) -> DataFrame:
+    """Every detector's findings in one table, not ranked.
 
     ``forest`` may supply isolation-forest findings when 'forest' is among the
     detectors.  A detector with too little data contributes no rows; the
@@ -187,12 +187,18 @@ def all_anomalies(wh: Warehouse, detectors: Sequence[str] = DEFAULT_DETECTORS,
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
-    union = union.withColumns({
+    return union
+
+
+def all_anomalies(wh: Warehouse, detectors: Sequence[str] = DEFAULT_DETECTORS,
+                  forest: DataFrame | None = None) -> DataFrame:
+    """The findings of found_anomalies() with their rank per tenant and a quick action."""
+    union = found_anomalies(wh, detectors, forest).withColumns({
         "action_topic": action_topic(F.col("type")),
         "_sev": _order_index(F.col("severity"), SEVERITY_ORDER),
         "_det": _order_index(F.col("detector"), DETECTOR_ORDER),
     })
-    union = union.withColumn("recommendation", _quick_action(F.col("action_topic")))
+    union = union.withColumn("recommendation", quick_action(F.col("action_topic")))
     ranked = sequence_numbers(
         union,
         [F.col("_sev").asc(), F.col("_det").asc(), F.col("type").asc_nulls_last(), F.col("date").asc_nulls_last(),
@@ -205,7 +211,7 @@ def all_anomalies(wh: Warehouse, detectors: Sequence[str] = DEFAULT_DETECTORS,
     return ranked.select(*cols)
 
 
-def _quick_action(topic: Column) -> Column:
+def quick_action(topic: Column) -> Column:
     expr = F.lit(QUICK_ACTIONS["general"])
     for key, text in QUICK_ACTIONS.items():
         if key != "general":
@@ -216,7 +222,7 @@ def _quick_action(topic: Column) -> Column:
 def anomaly_quick_action(anomalies: DataFrame) -> DataFrame:
     """A one-line quick action per anomaly, chosen by the first topic word in its type."""
     topic = action_topic(F.col("type"))
-    return anomalies.select("company_id", "rank", "type", topic.alias("topic"), _quick_action(topic).alias("action"))
+    return anomalies.select("company_id", "rank", "type", topic.alias("topic"), quick_action(topic).alias("action"))
 
 
 def anomaly_summary(wh: Warehouse, anomalies: DataFrame) -> DataFrame:
@@ -232,18 +238,15 @@ def anomaly_summary(wh: Warehouse, anomalies: DataFrame) -> DataFrame:
 def recommendations(anomalies: DataFrame, attributions: DataFrame | None = None) -> DataFrame:
     """At most one recommendation per tenant and rule that any anomaly fires, highest confidence first.
 
-    Rules are matched per anomaly as an array of rule names (no join with a
-    rule table); the first firing anomaly by rank supplies the details.
+    The first firing anomaly by rank supplies the details.
     """
-    fired = F.filter(F.array(*[F.when(_any_contains(F.col("type"), subs), F.lit(rule))
-                               for rule, _, subs in RECOMMENDATION_RULES]), lambda x: x.isNotNull())
     base = anomalies
     if attributions is not None:
         base = base.join(attributions.select("company_id", "record_id", "top_feature"),
                          ["company_id", "record_id"], "left")
     else:
         base = base.withColumn("top_feature", F.lit(None).cast("string"))
-    hits = base.select("company_id", "rank", "top_feature", F.explode(fired).alias("rule"))
+    hits = base.select("company_id", "rank", "top_feature", F.explode(fired_rules(F.col("type"))).alias("rule"))
     first = hits.groupBy("company_id", "rule").agg(F.min_by("top_feature", "rank").alias("top_feature"))
     conf = F.lit(None).cast("double")
     text = F.lit(None).cast("string")
@@ -258,6 +261,12 @@ def recommendations(anomalies: DataFrame, attributions: DataFrame | None = None)
     return ranked.select("company_id", "rule", "confidence", "rank", "recommendation")
 
 
+def fired_rules(type_col: Column) -> Column:
+    """Names of the rules that an anomaly's type fires, ascending."""
+    rules = F.array(*[F.when(_any_contains(type_col, subs), F.lit(rule)) for rule, _, subs in RECOMMENDATION_RULES])
+    return F.array_sort(F.filter(rules, lambda x: x.isNotNull()))
+
+
 def _any_contains(text: Column, subs: Sequence[str]) -> Column:
     cond = F.lit(False)
     for s in subs:
@@ -265,12 +274,23 @@ def _any_contains(text: Column, subs: Sequence[str]) -> Column:
     return cond
 
 
-def explain_anomalies(anomalies: DataFrame) -> DataFrame:
-    """A plain-language explanation per anomaly: clause by type, urgency by severity."""
-    t = F.col("type")
-    kind = (F.when(t.contains("revenue"), F.lit("revenue")).when(t.contains("expense"), F.lit("expense"))
+def clause_kind(t: Column) -> Column:
+    return (F.when(t.contains("revenue"), F.lit("revenue")).when(t.contains("expense"), F.lit("expense"))
             .when(t.contains("marketing") | t.contains("pattern"), F.lit("marketing"))
             .when(t.contains("cash"), F.lit("cash")).otherwise(F.lit("other")))
+
+
+def named_drivers(drivers: str) -> Column:
+    """' Spend is high (900.00 against 40.00), conversions is low (...).', or nothing without drivers."""
+    each = F.transform(drivers, lambda d: F.concat(
+        F.replace(d["feature"], F.lit("_"), F.lit(" ")), F.lit(" is "), d["direction"], F.lit(" ("), F.format_number(d["value"], 2), F.lit(" against "),
+        F.format_number(d["mean"], 2), F.lit(")")))
+    return F.when(F.size(drivers) > 0, F.concat(F.lit(" Drivers: "), F.array_join(each, ", "), F.lit("."))).otherwise(F.lit(""))
+
+
+def explanation() -> Column:
+    """The date, a clause for the type, the value against the expected one, and how urgent it is."""
+    kind = clause_kind(F.col("type"))
     clause = (F.when(kind == "revenue", F.lit("sales revenue moved sharply away from its usual level"))
               .when(kind == "expense", F.lit("an expense differs strongly from others in its category"))
               .when(kind == "marketing", F.lit("marketing results do not follow the usual pattern"))
@@ -283,9 +303,13 @@ def explain_anomalies(anomalies: DataFrame) -> DataFrame:
     values = F.when(F.col("value").isNotNull(), F.concat(
         F.lit(" Actual "), F.format_number(F.col("value"), 2), F.lit(" against usual "),
         F.coalesce(F.format_number(F.col("expected"), 2), F.lit("n/a")), F.lit("."))).otherwise(F.lit(""))
-    text = F.concat(when, clause, F.lit("."), values, F.lit(" "), urgency)
-    return anomalies.select("company_id", "rank", "type", "severity", kind.alias("clause_kind"),
-                            text.alias("explanation"))
+    return F.concat(when, clause, F.lit("."), values, F.lit(" "), urgency)
+
+
+def explain_anomalies(anomalies: DataFrame) -> DataFrame:
+    """A plain-language explanation per anomaly; a ``drivers`` column, where there is one, adds each top feature as high or low."""
+    text = F.concat(explanation(), named_drivers("drivers")) if "drivers" in anomalies.columns else explanation()
+    return anomalies.select("company_id", "rank", "type", "severity", clause_kind(F.col("type")).alias("clause_kind"), text.alias("explanation"))
 
 
 def revenue_insight(wh: Warehouse, anomalies: DataFrame) -> DataFrame:

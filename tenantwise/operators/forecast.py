@@ -9,12 +9,16 @@ over one series' points, which the daily rule bounds to 91 days.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantwise.functions.dates import month_start
 from tenantwise.functions.money import round_half_up
 from tenantwise.plans.warehouse import Warehouse
+from tenantwise.session import stored_once
 
 Z95 = 1.96
 DAILY_MIN_POINTS = 14
@@ -210,3 +214,49 @@ def linear_fit(points: DataFrame) -> DataFrame:
     kept = points.filter(F.col("y").isNotNull())
     w = Window.partitionBy(*KEYS).orderBy("date")
     return fit_lines(kept.withColumn("x", (F.row_number().over(w) - 1).cast("double")))
+
+
+def lines_by_day(points: DataFrame) -> DataFrame:
+    """The line that each day of a daily series would give if it were the last one known, from running sums.
+
+    Sums over the days that a forecast looks back are taken along with every
+    day, exactly, since money is decimal.  ``place`` counts the series' days,
+    ``slope``, ``mean_x`` and ``mean_y`` state the line on it, ``resid_sd`` is
+    the deviation from it, and ``next_date`` the series' next day.
+    """
+    series = Window.partitionBy(*KEYS).orderBy(F.unix_date("date"))
+    recent = series.rangeBetween(-DAILY_WINDOW_DAYS, 0)
+    numbered = points.filter(F.col("y").isNotNull()).select(*KEYS, "date", F.col("y").cast("decimal(18,2)").alias("y"), F.row_number().over(series).alias("place"))
+    terms = {"n": F.count("*"), "sx": F.sum("place"), "sxx": F.sum(F.col("place") * F.col("place")), "sy": F.sum("y"), "sxy": F.sum(F.col("place") * F.col("y")), "syy": F.sum(F.col("y") * F.col("y"))}
+    summed = numbered.select("*", F.lead("date").over(series).alias("next_date"), *[t.over(recent).alias(name) for name, t in terms.items()])
+    spread = lambda ab, a, b: (F.col("n") * F.col(ab) - F.col(a) * F.col(b)).cast("double")
+    xx, xy, yy = spread("sxx", "sx", "sx"), spread("sxy", "sx", "sy"), spread("syy", "sy", "sy")
+    slope = F.when(xx > 0, xy / xx).otherwise(F.lit(0.0))
+    return summed.select(*KEYS, "date", "next_date", "place", slope.alias("slope"), (F.col("sx") / F.col("n")).alias("mean_x"), (F.col("sy").cast("double") / F.col("n")).alias("mean_y"),
+                         (F.sqrt(F.greatest(yy - slope * xy, F.lit(0.0))) / F.col("n")).alias("resid_sd"))
+
+
+def backtest(points: DataFrame, origins: Sequence[dt.date], days_ahead: int = 30) -> DataFrame:
+    """How daily forecasts made at past dates compare with what followed, per tenant, series and origin.
+
+    A forecast at an origin knows only earlier days.  Days without an actual
+    value are skipped; mape leaves out days whose value is practically 0.
+    """
+    known = F.explode(F.array(*[F.lit(o) for o in origins])).alias("origin")
+    fits = lines_by_day(points).filter(F.col("place") >= DAILY_MIN_POINTS).select("*", known).filter(
+        (F.col("date") < F.col("origin")) & (F.col("next_date").isNull() | (F.col("next_date") >= F.col("origin"))))
+    ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(check_horizon(days_ahead)))).alias("k"))
+    line = F.col("mean_y") + F.col("slope") * (F.col("place") + F.col("k") - F.col("mean_x"))
+    band = F.lit(Z95) * F.col("resid_sd")
+    shown = lambda v: round_half_up(F.when(_rule("series", 3), F.greatest(v, F.lit(0.0))).otherwise(v), 2)
+    future = ahead.select(*KEYS, "origin", F.date_add("date", F.col("k")).alias("date"), shown(line).alias("value"), shown(line - band).alias("lower"), round_half_up(line + band, 2).alias("upper"))
+    both = future.join(points.filter(F.col("y").isNotNull()), [*KEYS, "date"])
+    error = F.col("value") - F.col("y")
+    return both.groupBy(*KEYS, "origin").agg(
+        F.count("*").alias("days"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        (F.avg(F.when(F.abs("y") > 1e-6, F.abs(error / F.col("y")))) * 100.0).alias("mape"), F.avg(F.col("y").between(F.col("lower"), F.col("upper")).cast("double")).alias("within_band"))
+
+
+def forecast_backtest(wh: Warehouse, origins: Sequence[dt.date], days_ahead: int = 30) -> DataFrame:
+    """backtest() of revenue and cash flow.  The daily sums are stored first, so facts are read once."""
+    return backtest(stored_once(revenue_series(wh).unionByName(cashflow_series(wh)), "daily-series"), origins, days_ahead)

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from tenantwise.functions.ranking import top_k
 from tenantwise.plans.warehouse import Warehouse
+from tenantwise.session import stored_once
 
 # The pandas functions below run on Python workers.  Shipping this module by
 # value lets them run even where the package is not installed on executors.
@@ -232,7 +233,11 @@ def score_rows(rows: DataFrame, model: DataFrame) -> DataFrame:
 def isolation_forest_anomalies(wh: Warehouse) -> DataFrame:
     """Marketing records flagged by each tenant's forest, with feature values and tenant means."""
     rows = complete_rows(wh)
-    model = fit_forests(rows)
+    return flagged_rows(rows, fit_forests(rows))
+
+
+def flagged_rows(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """The rows that a fitted forest scores above the tenant's usual range."""
     scored = score_rows(rows, model)
     cut = scored.groupBy("company_id").agg(
         F.percentile_approx("score", 1.0 - CONTAMINATION, 10000).alias("_cut"))
@@ -261,12 +266,8 @@ def _attribute_group(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def anomaly_attribution(wh: Warehouse, flagged: DataFrame | None = None) -> DataFrame:
-    """Shapley value of each feature for every flagged record, and its three strongest features."""
-    rows = complete_rows(wh)
-    model = fit_forests(rows)
-    flagged = flagged if flagged is not None else isolation_forest_anomalies(wh)
-    targets = rows.join(flagged.select("company_id", "record_id"), ["company_id", "record_id"], "left_semi")
+def ranked_features(targets: DataFrame, model: DataFrame) -> DataFrame:
+    """(company_id, record_id, features): each feature's Shapley value in a fitted forest, the strongest first."""
     salted_rows, salted_model = _salted(targets, model)
     schema = "company_id long, record_id long, " + ", ".join(f"shap_{c} double" for c in FEATURES)
     phi = (salted_rows.groupBy("company_id", "salt").cogroup(salted_model.groupBy("company_id", "salt"))
@@ -275,8 +276,18 @@ def anomaly_attribution(wh: Warehouse, flagged: DataFrame | None = None) -> Data
                       for c in FEATURES])
     ranked = F.array_sort(pairs, lambda a, b: F.when(F.abs(a["value"]) > F.abs(b["value"]), -1)
                           .when(F.abs(a["value"]) < F.abs(b["value"]), 1).otherwise(0))
-    return phi.select(
+    return phi.select("company_id", "record_id", ranked.alias("features"))
+
+
+def anomaly_attribution(wh: Warehouse, flagged: DataFrame | None = None) -> DataFrame:
+    """Shapley value of each feature for every flagged record, and its three strongest features."""
+    rows = complete_rows(wh)
+    model = stored_once(fit_forests(rows), "forests")
+    flagged = flagged if flagged is not None else flagged_rows(rows, model)
+    targets = rows.join(flagged.select("company_id", "record_id"), ["company_id", "record_id"], "left_semi")
+    features = F.col("features")
+    return ranked_features(targets, model).select(
         "company_id", "record_id",
-        F.map_from_entries(pairs).alias("shap_values"),
-        F.slice(ranked, 1, 3).alias("shap_top_features"),
-        ranked[0]["feature"].alias("top_feature"))
+        F.map_from_entries(features).alias("shap_values"),
+        F.slice(features, 1, 3).alias("shap_top_features"),
+        features[0]["feature"].alias("top_feature"))

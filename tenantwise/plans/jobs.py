@@ -8,11 +8,14 @@ parameters accept them as keyword arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantwise.operators import (
     anomalies,
+    anomaly_report,
     approx,
     cleaning,
     dashboards,
@@ -481,7 +484,12 @@ def all_anomalies(spark: SparkSession, path: str, detectors=anomalies.DEFAULT_DE
 
 def anomaly_summary(spark: SparkSession, path: str) -> DataFrame:
     wh = _wh(spark, path)
-    return anomalies.anomaly_summary(wh, anomalies.all_anomalies(wh))
+    return anomalies.anomaly_summary(wh, anomalies.found_anomalies(wh))
+
+
+def report_anomalies(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Every tenant's anomalies with their drivers, explained and with advice, written as one table."""
+    return _stored(anomaly_report.anomaly_report(_wh(spark, path)), "anomaly-report", target)
 
 
 def anomaly_quick_action(spark: SparkSession, path: str) -> DataFrame:
@@ -498,7 +506,7 @@ def explain_anomalies(spark: SparkSession, path: str) -> DataFrame:
 
 def revenue_insight(spark: SparkSession, path: str) -> DataFrame:
     wh = _wh(spark, path)
-    return anomalies.revenue_insight(wh, anomalies.all_anomalies(wh))
+    return anomalies.revenue_insight(wh, anomalies.found_anomalies(wh))
 
 
 # ----------------------------------------------------------------- forecasts
@@ -518,6 +526,14 @@ def forecast_summary(spark: SparkSession, path: str, days_ahead: int = 30) -> Da
     return forecast.forecast_summary(_wh(spark, path), days_ahead)
 
 
+FIRST_OF_MONTHS = tuple(dt.date(2026, month, 1) for month in range(1, 7))
+
+
+def forecast_backtest(spark: SparkSession, path: str, origins=FIRST_OF_MONTHS, days_ahead: int = 30) -> DataFrame:
+    """How far revenue and cash-flow forecasts made at past dates were off."""
+    return forecast.forecast_backtest(_wh(spark, path), origins, days_ahead)
+
+
 def forecast_timeline(spark: SparkSession, path: str, days_ahead: int = 30) -> DataFrame:
     return forecast.forecast_timeline(_wh(spark, path), days_ahead)
 
