@@ -153,4 +153,4 @@ def refresh_dashboards(tables: Mapping[str, DataFrame], target: str, as_of=None)
     rows = all_dashboards(tables, as_of)
     path = os.path.join(target, "dashboards")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
