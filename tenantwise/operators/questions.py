@@ -191,8 +191,11 @@ def _answer_specs() -> dict[str, tuple[Callable[[Warehouse], DataFrame], str, st
 
 
 def kpi_answers(wh: Warehouse, intents: list[str] | None = None) -> DataFrame:
-    """Every routed intent's answer for every tenant: company_id, intent, answer, source, confidence."""
-    specs = _answer_specs()
+    """Every routed intent's answer for every tenant: company_id, intent, answer, source, confidence.
+
+    All of them share one stored table of sales lines.
+    """
+    specs, wh = _answer_specs(), wh.with_stored_facts()
     parts = []
     for intent, (builder, label, value, key, rank, source) in specs.items():
         if intents is not None and intent not in intents:
@@ -200,7 +203,7 @@ def kpi_answers(wh: Warehouse, intents: list[str] | None = None) -> DataFrame:
         s = summarise_results(wh, builder(wh), label, value, key, rank)
         parts.append(s.select("company_id", F.lit(intent).alias("intent"), "answer", F.lit(source).alias("source"),
                               F.lit(CONFIDENCE_KPI).alias("confidence")))
-    found = anomalies.all_anomalies(wh)
+    found = anomalies.all_anomalies(wh) if intents is None or {"anomalies", "revenue_insight"} & set(intents) else None
     if intents is None or "anomalies" in intents:
         parts.append(summarise_results(wh, found, "anomalies", "value", "type", "rank").select(
             "company_id", F.lit("anomalies").alias("intent"), "answer", F.lit("sales").alias("source"),
@@ -234,6 +237,7 @@ def answer_questions(wh: Warehouse, questions: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- alerts
 def kpi_alerts(wh: Warehouse, period: str | None = "last_3_months", as_of=None) -> DataFrame:
     """Threshold alerts per tenant on runway, margin, repeat rate, churn risk and campaign ROI."""
+    wh = wh.with_stored_facts()
     fin = dashboards.finance_kpis(wh, period, as_of)
     cust = dashboards.customer_kpis(wh, period, as_of)
 

@@ -26,6 +26,7 @@ from tenantwise.operators import (
     questions,
     references,
     reports,
+    revenue_cube,
     views,
 )
 from tenantwise.plans import etl, refresh
@@ -627,6 +628,11 @@ def refresh_dashboards(spark: SparkSession, path: str, target: str | None = None
     return refresh.refresh_dashboards(etl.read_warehouse(spark, target), target, as_of)
 
 
+def store_revenue_cube(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Product revenue by every combination of month, channel, segment and city, written as one table."""
+    return _stored(revenue_cube.revenue_cube(_wh(spark, path)), "revenue-cube", target)
+
+
 # ------------------------------------------------------ questions and alerts
 def classify_questions(spark: SparkSession, path: str) -> DataFrame:
     return questions.classify_questions(read_table(spark, path, "conversations", schema=CONVERSATIONS_SCHEMA))

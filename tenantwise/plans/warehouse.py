@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tenantwise.functions.dates import first_included_day, parse_date
 from tenantwise.operators import cleaning, star
+from tenantwise.session import stored_once
 from tenantwise.sources.readers import read_table
 from tenantwise.sources.schemas import RAW_SCHEMAS, TENANT_TABLES
 
@@ -65,6 +66,19 @@ class Warehouse:
             self._since[day] = Warehouse(self.spark, tables=tables)
         return self._since[day]
 
+    def with_stored_facts(self) -> Warehouse:
+        """The same warehouse for many queries at once: sales lines are joined, and tenants listed, one time.
+
+        Both are written to a folder of their own.  Periods then filter the
+        stored lines, whose dates have their own type.
+        """
+        other = Warehouse(self.spark, tables={name: self.raw(name) for name in RAW_SCHEMAS})
+        other.fact_sales = stored_once(self.fact_sales, "sales-lines")
+        other.completed_sales = other.fact_sales.filter(F.col("status") == "completed")
+        other.tenants = stored_once(self.tenants, "tenants")
+        other.during = lambda period, as_of=None: other
+        return other
+
     # ------------------------------------------------------- cleaned tables
     @cached_property
     def customers(self) -> DataFrame:
