@@ -103,8 +103,9 @@ def manifest(docs: DataFrame, columns: Sequence[str] = ("doc_id", "source", "lan
     ignored; an empty table gives an empty result.
     """
     received = received or {}
-    leaves = saved(docs.select(F.col(key).alias("key"), F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
-                         digest_of([F.col(c) for c in columns]).alias("leaf"), digest_of([received.get(c, F.col(c)) for c in columns]).alias("claimed")), "leaves")
+    leaves = saved(docs.select(
+        F.col(key).alias("key"), F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
+        digest_of([F.col(c) for c in columns]).alias("leaf"), digest_of([received.get(c, F.col(c)) for c in columns]).alias("claimed")), "leaves")
     numbered = sequence_numbers(leaves, [F.col("key").asc(), F.col("leaf").asc()], ["tree"], col="place")
     run = F.array_sort(F.collect_list(F.struct("place", "key", "leaf", "claimed")))
     runs = saved(numbered.groupBy("tree", F.floor((F.col("place") - 1) / RUN).alias("place")).agg(run.alias("leaves")), "runs-of-rows")
