@@ -24,6 +24,7 @@ from tenantwise.operators import (
     kpis,
     quality,
     questions,
+    reconcile,
     references,
     reports,
     revenue_cube,
@@ -628,6 +629,10 @@ def refresh_dashboards(spark: SparkSession, path: str, target: str | None = None
     return refresh.refresh_dashboards(etl.read_warehouse(spark, target), target, as_of)
 
 
+def reconcile_cash(spark: SparkSession, path: str) -> DataFrame:
+    return reconcile.reconcile_cash(_wh(spark, path))
+
+
 def store_revenue_cube(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Product revenue by every combination of month, channel, segment and city, written as one table."""
     return _stored(revenue_cube.revenue_cube(_wh(spark, path)), "revenue-cube", target)
