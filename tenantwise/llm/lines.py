@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -14,18 +15,31 @@ from tenantwise.llm.common import text_slices
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 BARS = "|»›•·>"
-MARKS = ".,;:!?…。、！？"
+ASCII_MARKS = ".,;:!?"
+#: Marks that end or part sentences: Latin, Greek and Cyrillic, then Chinese and Japanese, Indic, Arabic, Armenian, Ethiopic, Burmese, Khmer, Tibetan.
+MARKS = ASCII_MARKS + "…。、！？，；：．।॥،؛؟۔։።၊။។།"
+#: What marks a heading, a list item or a quotation in front of its words.
+LEAD = re.compile(r"\s*[#*>•·›]{1,6}\s")
+#: Thai and Lao part sentences by spaces alone.
+UNMARKED = re.compile("[\u0e00-\u0eff]")
+#: Scripts without spaces between words: two letters count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
 REPEATED = 8
 #: A menu has so many items in a row at least, each of so many words and characters at most.
 MENU_LINES = 5
 ITEM_WORDS = 4
 ITEM_CHARS = 40
+#: Names of pages are short: lines of verse hold this many words or more on average.
+VERSE_WORDS = 2.5
 
 #: Wording of notices and page furniture rather than of a page's own text.
 BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "cookie settings", "accept cookies",
     "accept all cookies", "enable javascript", "subscribe to our newsletter", "sign up for our", "click here to", "skip to content",
     "skip to main content", "back to top", "share on facebook", "share on twitter", "permission is hereby granted", "lorem ipsum",
+    "alle rechte vorbehalten", "alle cookies akzeptieren", "zum inhalt springen", "newsletter abonnieren", "nach oben scrollen",
+    "tous droits réservés", "politique de confidentialité", "accepter les cookies", "aller au contenu", "retour en haut",
+    "todos los derechos reservados", "política de privacidad", "aceptar las cookies", "saltar al contenido", "volver arriba",
 )
 
 
@@ -59,11 +73,14 @@ def repeated_words(words: list, size: int = REPEATED) -> int:
 
 def line_fault(line: str) -> str | None:
     """The rule that a line breaks: punctuation, navigation or boilerplate; None for a line of prose."""
+    if lead := LEAD.match(line):
+        line = line[lead.end() :]
     words = line.encode().split()
     if not words:
         return None
-    marks = count_of(line, MARKS)
-    if 10 * count_of(line, SYMBOLS) > len(line) - count_of(line, SPACES) or 2 * marks > max(4, 2 * len(words)) or (len(words) >= 40 and not marks):
+    marks = count_of(line, ASCII_MARKS if line.isascii() else MARKS)
+    unmarked = len(words) >= 40 and not marks and not UNMARKED.search(line)
+    if 10 * count_of(line, SYMBOLS) > len(line) - count_of(line, SPACES) or 2 * marks > max(4, 2 * len(words)) or unmarked:
         return "punctuation"
     if count_of(line, BARS) and 5 * sum(w in BARS for w in line.split()) > len(words):
         return "navigation"
@@ -72,16 +89,27 @@ def line_fault(line: str) -> str | None:
     return None
 
 
+def item_words(line: str) -> float:
+    """Words of a short line, also in scripts that don't part them."""
+    words = len(line.encode().split())
+    return words if line.isascii() else max(words, len(UNSPACED.findall(line)) / 2)
+
+
 def menu_lines(lines: list[str]) -> set[int]:
     """Places of the lines that make up menus with one item a line.
 
     A menu is a run of short lines without end punctuation; empty lines don't
-    part it.  Fewer of them are headings or short lines of the text, and a run
-    after a longer line that ends with a colon is a list which that line opens.
+    part it.  Fewer of them are headings or short lines of the text, a run
+    after a longer line that ends with a colon is a list which that line opens,
+    and one with more words to a line is verse.
     """
     found: set[int] = set()
     run: list[int] = []
-    opened = False
+    size, opened = 0.0, False
+
+    def is_menu() -> bool:
+        return len(run) >= MENU_LINES and not opened and size < VERSE_WORDS * len(run)
+
     for i, line in enumerate(lines):
         line = line.strip(SPACES)
         if not line:
@@ -89,11 +117,12 @@ def menu_lines(lines: list[str]) -> set[int]:
         short = len(line) <= ITEM_CHARS and len(line.encode().split()) <= ITEM_WORDS
         if short and not line.rstrip("\"'”’)").endswith(tuple(MARKS)):
             run.append(i)
+            size += item_words(line)
             continue
-        if len(run) >= MENU_LINES and not opened:
+        if is_menu():
             found.update(run)
-        run, opened = [], not short and line.endswith((":", "："))
-    if len(run) >= MENU_LINES and not opened:
+        run, size, opened = [], 0.0, not short and line.endswith((":", "："))
+    if is_menu():
         found.update(run)
     return found
 
