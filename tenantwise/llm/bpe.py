@@ -89,11 +89,17 @@ class PrefixTrieEncoder:
 
     def merged(self, parts: list[str]) -> list[str]:
         """Symbols after all merges, earliest rule first: the definition that the trie's answers rest on."""
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(p, len(self.ranks)), i) for i, p in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == len(self.ranks):
-                break
-            parts = [*parts[:i], parts[i] + parts[i + 1], *parts[i + 2 :]]
+        get, none = self.ranks.get, len(self.ranks)
+        parts = list(parts)
+        ranks = [get(p, none) for p in zip(parts, parts[1:], strict=False)]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]  # only the ranks beside the new symbol change
+            if i:
+                ranks[i - 1] = get((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = get((parts[i], parts[i + 1]), none)
         return parts
 
     def follows(self, before: str, token: str) -> bool:
@@ -168,9 +174,15 @@ class PrefixTrieEncoder:
 
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, list[str]]:
         """Tokens of each piece, as the vocabulary writes them."""
-        parted = {p: self.words_of(p) for p in pieces}
-        known = self.encode_words({w for words in parted.values() for w, special in words if not special})
-        return {p: [t for w, special in words for t in ([w] if special else known[w])] for p, words in parted.items()}
+        plain, parted = {}, {}
+        for p in pieces:
+            if p.isascii() and p.isalpha():
+                plain[p] = p.lower()
+            else:
+                parted[p] = self.words_of(p)
+        known = self.encode_words({*plain.values(), *(w for words in parted.values() for w, special in words if not special)})
+        coded = {p: known[w] for p, w in plain.items()}
+        return coded | {p: [t for w, special in words for t in ([w] if special else known[w])] for p, words in parted.items()}
 
 
 class _Known:
@@ -178,6 +190,7 @@ class _Known:
 
     def __init__(self, spec: str):
         self.encoder = PrefixTrieEncoder(spec)
+        self.numbers = {t: str(i) for t, i in self.encoder.ids.items()}
         self.ids: dict[str, str] = {}
         self.tokens: dict[str, str] = {}
 
@@ -188,8 +201,9 @@ class _Known:
             self.ids, self.tokens = ({p: known[p] for p in present & known.keys()} for known in (self.ids, self.tokens))
         marked = [p for p in new if p[-1] in ".," and stem_of(p)]
         whole = ({".", ","} | new.difference(marked) | {p[:-1] for p in marked}) - self.ids.keys()
+        number = self.numbers.__getitem__
         for piece, tokens in self.encoder.encode_pieces(whole).items():
-            self.ids[piece] = " ".join([str(self.encoder.ids[t]) for t in tokens])
+            self.ids[piece] = " ".join(map(number, tokens))
             self.tokens[piece] = " ".join(tokens)
         for p in marked:  # a mark behind a word is a token of its own
             self.ids[p] = f"{self.ids[p[:-1]]} {self.ids[p[-1]]}"
