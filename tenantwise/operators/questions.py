@@ -1,7 +1,7 @@
 """Question routing, answers, narratives, alerts and money formatting.
 
-A table of questions is routed to KPI intents with an ordered chain of
-substring tests (a JVM expression, no shuffle).  Each KPI is then computed
+A table of questions is routed to KPI intents by the wordings that it holds,
+in a fixed order (a JVM expression, no shuffle).  Each KPI is then computed
 once for every tenant, summarised into one text per tenant, and joined to
 the questions on ``(company_id, intent)``, however many questions ask.
 """
@@ -9,40 +9,43 @@ the questions on ``(company_id, intent)``, however many questions ask.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantwise.functions.ranking import top_k
-from tenantwise.functions.text import first_match
+from tenantwise.functions.text import contains_any, first_match
 from tenantwise.operators import anomalies, dashboards, kpis
 from tenantwise.plans.warehouse import Warehouse
 
-# Intents in priority order with the phrases that route to them (matched as
-# lower-case substrings; each KPI intent also matches its own key).
-INTENT_PHRASES = (
-    ("revenue_insight", ("revenue insight", "explain revenue", "explain our revenue", "story behind revenue")),
-    ("anomalies", ("anomal", "unusual", "outlier", "out of the ordinary")),
-    ("revenue_by_segment", ("by segment", "per segment", "each segment", "customer segment", "segments")),
-    ("revenue_by_channel", ("by channel", "per channel", "each channel", "sales channel", "channels", "which channel")),
-    ("orders_by_city", ("orders by city", "orders per city", "orders in each city", "orders from each city")),
-    ("revenue_by_city", ("by city", "per city", "each city", "which city", "cities")),
-    ("top_services", ("top service", "best service", "popular service", "most booked", "which service")),
-    ("service_revenue", ("service revenue", "services earn", "bookings earn", "booking revenue", "revenue from services")),
-    ("churn_risk", ("churn", "likely to leave", "about to leave", "customers at risk")),
-    ("customer_retention_rate", ("retention", "repeat buyer", "come back", "buy again")),
-    ("top_customers", ("top customer", "best customer", "biggest customer", "largest customer", "most valuable customer")),
-    ("worst_campaign", ("worst campaign", "campaigns lose", "campaign loses", "losing money", "wasting money", "unprofitable campaign")),
-    ("marketing_roi", ("marketing roi", "campaign", "return on marketing", "return on ad", "marketing pay off")),
-    ("avg_order_value", ("average order", "order value", "basket size", "typical order")),
-    ("top_products", ("top product", "best product", "best selling", "best-selling", "popular product", "most sold", "which product")),
-    ("expense_breakdown", ("expense", "costs by", "where does the money go", "what do we spend")),
-    ("cash_runway", ("runway", "cash last", "run out of cash", "run out of money")),
-    ("net_profit", ("net profit", "net income", "bottom line", "after all costs")),
-    ("gross_profit", ("gross profit", "gross margin", "profit on sales")),
-    ("revenue", ("revenue", "turnover", "total sales", "how much did we sell")),
+# Routes in the order in which they are tried.  A question takes the first one of
+# which it holds a wording from every group; wordings are lower-case parts of text,
+# and a space in front asks for the start of a word.  They follow how users ask,
+# in the languages that they write, and what each KPI tells them.
+ROUTES = (
+    ("anomalies", ("anomal", "unusual")),
+    ("revenue_insight", ("revenue", " sales"), (" why", "explain")),
+    ("cash_runway", ("runway", "cash last", "out of cash")),
+    ("worst_campaign", ("campaign", " ads "), ("worst", "wast", " stop", " losing")),
+    ("worst_campaign", ("should we stop", "losing money")),
+    ("marketing_roi", ("campaign", " roi ", " roi?", "marketing")),
+    ("expense_breakdown", ("expense", " costs", "money go")),
+    ("churn_risk", ("churn", "leave us")),
+    ("customer_retention_rate", ("retention",)),
+    ("revenue_by_segment", ("segment", "corporate", " retail")),
+    ("revenue_by_channel", ("channel",)),
+    ("avg_order_value", ("average order", "order value")),
+    ("top_services", (" service",), ("popular", " best", " top ")),
+    ("service_revenue", (" service",)),
+    ("top_products", ("product",)),
+    ("top_customers", ("customer", "client"), (" best", " top ", "biggest")),
+    ("orders_by_city", (" orders",), (" city", " cities")),
+    ("revenue_by_city", (" city", " cities")),
+    ("gross_profit", ("gross",)),
+    ("net_profit", ("profit", "bénéfice", "gewinn")),
+    ("revenue", ("revenue", " sales", "we earn", "umsatz", "売上")),
 )
-SPECIAL_INTENTS = ("revenue_insight", "anomalies")
 
 # Advice topics for suggested actions, first group with a match wins.
 ACTION_TOPICS = (
@@ -88,17 +91,14 @@ DEFAULT_CURRENCY = "CAD"
 
 
 # ------------------------------------------------------------------ routing
-def intent_rules():
-    rules = []
-    for intent, phrases in INTENT_PHRASES:
-        own = () if intent in SPECIAL_INTENTS else (intent,)
-        rules.append((intent, tuple(phrases) + own))
-    return rules
-
-
 def classify(text: Column) -> Column:
-    """Intent of a question: the first rule with a phrase in the lower-cased text, else NULL."""
-    return first_match(F.lower(text), intent_rules())
+    """Intent of a question: the first route that it fits, or whose own name it holds, else NULL."""
+    asked = F.concat(F.lit(" "), F.lower(text))
+    intent = F.when(F.lit(False), F.lit(None).cast("string"))
+    for name, *groups in ROUTES:
+        fits = reduce(Column.__and__, [contains_any(asked, wordings) for wordings in groups])
+        intent = intent.when(fits | asked.contains(name), F.lit(name))
+    return intent
 
 
 def user_turns(conversations: DataFrame) -> DataFrame:

@@ -166,6 +166,23 @@ def test_question_routing(spark):
                    "revenue_by_channel", None, "orders_by_city", "top_products", None, None]
 
 
+def test_questions_as_users_type_them(spark):
+    # made up for the test, in the manner of typed questions
+    asked = {
+        "DO CORPORATE CLIENTS SPEND MORE THAN RETAIL ONES?": "revenue_by_segment", "Should we stop Keyword Core?": "worst_campaign",
+        "Which campaign brought the most leads?": "marketing_roi", "Where does our money go?": "expense_breakdown",
+        "Why were costs so high?": "expense_breakdown", "Why did revenue fall?": "revenue_insight", "Anything unusual?": "anomalies",
+        "What is our runway if rent goes up?": "cash_runway", "Which customers might leave us?": "churn_risk",
+        "How much came from services?": "service_revenue", "Most popular service?": "top_services",
+        "How large is the average order value?": "avg_order_value", "gross profit please": "gross_profit",
+        "Quel est notre bénéfice ?": "net_profit", "Wie hoch ist der Umsatz?": "revenue", "今月の売上は？": "revenue",
+        "show revenue_by_city": "revenue_by_city", "Is there capacity left?": None, "Can you change my password?": None, "": None,
+    }
+    df = spark.createDataFrame([(t,) for t in asked], "t string")
+    got = {r.t: r.i for r in df.select("t", questions.classify(F.col("t")).alias("i")).collect()}
+    assert got == asked
+
+
 def test_sequence_numbers_match_a_window(spark):
     rnd = random.Random(7)
     # one key holds most rows, and values repeat, to exercise ranges that split a key
