@@ -10,7 +10,7 @@ Spark does the heavy lifting:
   those with the smallest hash of (seed, tree, record_id).  A hash threshold
   first thins the rows to a few times psi for each tree, then a top-k (partial
   limit before the shuffle) keeps psi, so no tenant is ever collected whole;
-* fitting: ``applyInPandas`` per tenant and tree, giving a node table (one row
+* fitting: ``applyInPandas`` per tenant, giving a node table (one row
   per tree node);
 * scoring: ``cogroup`` of the rows and the node table on (tenant, salt),
   where a large tenant is split into salts of at most ``ROWS_PER_GROUP``
@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import math
 import sys
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -72,7 +73,8 @@ def average_path(n):
 # ------------------------------------------------------------------- fitting
 def _grow_tree(x: np.ndarray, rng: np.random.Generator, limit: int):
     feature, threshold, left, right, size, depth = [], [], [], [], [], []
-    stack = [(np.arange(len(x)), 0, None, None)]
+    columns = x.T.tolist()  # most nodes hold few points, for which plain lists are faster than arrays
+    stack = [(list(range(len(x))), 0, None, None)]
     while stack:
         idx, d, parent, side = stack.pop()
         node = len(feature)
@@ -82,29 +84,89 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, limit: int):
         size.append(len(idx)), depth.append(d)
         if d >= limit or len(idx) <= 1:
             continue
-        pts = x[idx]
-        lo, hi = pts.min(axis=0), pts.max(axis=0)
-        splittable = np.flatnonzero(hi > lo)
-        if splittable.size == 0:
+        spans = []
+        for f, column in enumerate(columns):
+            points = [column[i] for i in idx]
+            lo, hi = min(points), max(points)
+            if hi > lo:
+                spans.append((f, lo, hi))
+        if not spans:
             continue
-        f = int(rng.choice(splittable))
-        t = float(rng.uniform(lo[f], hi[f]))
+        f, lo, hi = spans[int(rng.integers(len(spans)))]
+        t = float(rng.uniform(lo, hi))
         feature[node], threshold[node] = f, t
-        go_left = pts[:, f] < t
-        stack.append((idx[~go_left], d + 1, node, 1))
-        stack.append((idx[go_left], d + 1, node, 0))
+        column = columns[f]
+        stack.append(([i for i in idx if not column[i] < t], d + 1, node, 1))
+        stack.append(([i for i in idx if column[i] < t], d + 1, node, 0))
     return feature, threshold, left, right, size, depth
 
 
+def fit_forest(samples: pd.DataFrame) -> pd.DataFrame:
+    """Grow the trees of one tenant from the rows drawn for each: at most N_TREES x MAX_SAMPLES rows."""
+    samples = samples.sort_values(["tree", "record_id", *FEATURES])
+    company, x, trees = int(samples["company_id"].iloc[0]), samples[list(FEATURES)].to_numpy(dtype=float), samples["tree"].to_numpy()
+    starts = np.flatnonzero(np.diff(trees, prepend=trees[0] - 1))
+    columns: list[list] = [[] for _ in range(9)]
+    for start, end in zip(starts, [*starts[1:], len(x)], strict=True):
+        tree, psi = int(trees[start]), int(end - start)
+        limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
+        nodes = _grow_tree(x[start:end], np.random.default_rng([SEED, company, tree]), limit)
+        n = len(nodes[0])
+        for column, values in zip(columns, ([tree] * n, range(n), *nodes, [psi] * n), strict=True):
+            column.extend(values)
+    names = ("tree", "node", "feature", "threshold", "left_child", "right_child", "size", "depth", "psi")
+    out = pd.DataFrame(dict(zip(names, columns, strict=True)))
+    out.insert(0, "company_id", company)
+    return out
+
+
 def fit_tree(sample: pd.DataFrame) -> pd.DataFrame:
     """Grow one tree of one tenant from the rows drawn for it."""
-    sample = sample.sort_values(["record_id", *FEATURES], kind="mergesort")
-    company, tree, psi = int(sample["company_id"].iloc[0]), int(sample["tree"].iloc[0]), len(sample)
-    limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    nodes = _grow_tree(sample[list(FEATURES)].to_numpy(dtype=float), np.random.default_rng([SEED, company, tree]), limit)
-    out = pd.DataFrame(dict(zip(("feature", "threshold", "left_child", "right_child", "size", "depth"), nodes, strict=True)))
-    out = out.assign(company_id=company, tree=tree, node=np.arange(len(out)), psi=psi)
-    return out[["company_id", "tree", "node", "feature", "threshold", "left_child", "right_child", "size", "depth", "psi"]]
+    return fit_forest(sample)
+
+
+@dataclass
+class Nodes:
+    """The nodes of all trees of a forest, one after the other; a leaf is its own child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    size: np.ndarray
+    depth: np.ndarray
+    inner: np.ndarray
+
+    @property
+    def leaf_value(self) -> np.ndarray:
+        return self.depth + average_path(self.size)
+
+
+def forest_nodes(model: pd.DataFrame) -> Nodes:
+    m = model.sort_values(["tree", "node"])
+    roots = np.flatnonzero(m["node"].to_numpy() == 0)
+    start = np.repeat(roots, np.diff([*roots, len(m)]))
+    feature, own = m["feature"].to_numpy(), np.arange(len(m))
+    inner = feature >= 0
+    left, right = (np.where(inner, m[side].to_numpy() + start, own) for side in ("left_child", "right_child"))
+    return Nodes(roots, np.where(inner, feature, 0), m["threshold"].to_numpy(), left, right, m["size"].to_numpy(), m["depth"].to_numpy(), inner)
+
+
+def _in_parts(x: np.ndarray, rows: int):
+    return (x[i : i + rows] for i in range(0, max(len(x), 1), rows))
+
+
+def path_lengths(model: pd.DataFrame, x: np.ndarray) -> np.ndarray:
+    """Mean path length of each row over the forest: some rows go down all trees at once."""
+    trees = forest_nodes(model)
+    value, found = trees.leaf_value, []
+    for part in _in_parts(x, 2048):
+        node, row = np.repeat(trees.roots[:, None], len(part), axis=1), np.arange(len(part))
+        for _ in range(int(trees.depth.max())):
+            node = np.where(part[row, trees.feature[node]] < trees.threshold[node], trees.left[node], trees.right[node])
+        found.append(np.cumsum(value[node], axis=0)[-1] / len(trees.roots))
+    return np.concatenate(found)
 
 
 def _trees(model: pd.DataFrame):
@@ -113,24 +175,6 @@ def _trees(model: pd.DataFrame):
                t["right_child"].to_numpy(), t["size"].to_numpy(), t["depth"].to_numpy())
 
 
-def path_lengths(model: pd.DataFrame, x: np.ndarray) -> np.ndarray:
-    """Mean path length of each row over the forest (vectorised per tree)."""
-    total = np.zeros(len(x))
-    count = 0
-    for feat, thr, lc, rc, size, depth in _trees(model):
-        node = np.zeros(len(x), dtype=int)
-        for _ in range(int(depth.max()) + 1):
-            f = feat[node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            go_left = x[np.arange(len(x)), np.where(inner, f, 0)] < thr[node]
-            node = np.where(inner, np.where(go_left, lc[node], rc[node]), node)
-        total += depth[node] + average_path(size[node])
-        count += 1
-    return total / max(count, 1)
-
-
 def coalition_values(model: pd.DataFrame, x: np.ndarray) -> dict[frozenset, np.ndarray]:
     """Expected path length of each row for every coalition of known features.
 
@@ -198,7 +242,7 @@ def training_rows(rows: DataFrame) -> DataFrame:
 
 def fit_forests(rows: DataFrame) -> DataFrame:
     """Node table of every tenant's forest (tenants with at least MIN_ROWS complete rows)."""
-    return training_rows(rows).groupBy("company_id", "tree").applyInPandas(fit_tree, NODE_SCHEMA)
+    return training_rows(rows).groupBy("company_id").applyInPandas(fit_forest, NODE_SCHEMA)
 
 
 def _salted(rows: DataFrame, model: DataFrame) -> tuple[DataFrame, DataFrame]:

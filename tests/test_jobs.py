@@ -201,3 +201,15 @@ def test_latest_uploads_count_copies_once(spark):
         "domain string, status string, uploaded_at string, records_received long, records_accepted long, records_rejected long, duplicates_found long, anomalies_found long")
     got = sorted((r.rank, r.job_id) for r in tenant_store.latest_uploads(table, 4).collect())
     assert got == [(1, 8), (2, 9), (3, 7), (4, 6)]
+
+
+def test_trees_of_a_tenant_grow_together_as_they_do_alone():
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"company_id": 1, "record_id": np.arange(300), "spend": rng.normal(size=300), "conversions": rng.integers(0, 4, 300), "revenue_attributed": 1.0})
+    samples = pd.concat([rows.sample(n, random_state=t).assign(tree=t) for t, n in enumerate([256, 40, 1, 2])])
+    model = forest.fit_forest(samples.sample(frac=1.0, random_state=0))
+    alone = pd.concat([forest.fit_tree(sample) for _, sample in samples.groupby("tree")])
+    assert model.reset_index(drop=True).equals(alone.reset_index(drop=True))
+    x = rows[list(forest.FEATURES)].to_numpy(dtype=float)
+    trees = [forest.path_lengths(tree, x) for _, tree in model.groupby("tree")]
+    assert np.allclose(forest.path_lengths(model, x), np.mean(trees, axis=0))
