@@ -169,38 +169,30 @@ def path_lengths(model: pd.DataFrame, x: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _trees(model: pd.DataFrame):
-    for _, t in model.sort_values(["tree", "node"]).groupby("tree", sort=True):
-        yield (t["feature"].to_numpy(), t["threshold"].to_numpy(), t["left_child"].to_numpy(),
-               t["right_child"].to_numpy(), t["size"].to_numpy(), t["depth"].to_numpy())
-
-
 def coalition_values(model: pd.DataFrame, x: np.ndarray) -> dict[frozenset, np.ndarray]:
     """Expected path length of each row for every coalition of known features.
 
     A split on a known feature follows the row; a split on an unknown one
     averages both children weighted by the training rows that reached them.
+    Values go up all trees at once, level by level.
     """
     m = x.shape[1]
     coalitions = [frozenset(c) for k in range(m + 1) for c in combinations(range(m), k)]
-    out = {s: np.zeros(len(x)) for s in coalitions}
-    trees = 0
-    for feat, thr, lc, rc, size, depth in _trees(model):
-        trees += 1
-        leaf_value = depth + average_path(size)
+    trees = forest_nodes(model)
+    levels = [np.flatnonzero(trees.inner & (trees.depth == d)) for d in reversed(range(int(trees.depth.max())))]
+    out: dict[frozenset, list[np.ndarray]] = {s: [] for s in coalitions}
+    for part in _in_parts(x, 64):
+        below = [part.T[trees.feature[level]] < trees.threshold[level, None] for level in levels]
         for s in coalitions:
-            vals = np.zeros((len(x), len(feat)))
-            for node in range(len(feat) - 1, -1, -1):   # children always come after parents
-                f = feat[node]
-                if f < 0:
-                    vals[:, node] = leaf_value[node]
-                elif f in s:
-                    vals[:, node] = np.where(x[:, f] < thr[node], vals[:, lc[node]], vals[:, rc[node]])
-                else:
-                    wl, wr = size[lc[node]], size[rc[node]]
-                    vals[:, node] = (wl * vals[:, lc[node]] + wr * vals[:, rc[node]]) / max(wl + wr, 1)
-            out[s] += vals[:, 0]
-    return {s: v / max(trees, 1) for s, v in out.items()}
+            value = np.repeat(trees.leaf_value[:, None], len(part), axis=1)
+            for level, is_left in zip(levels, below, strict=True):
+                left, right = value[trees.left[level]], value[trees.right[level]]
+                to_left, to_right = (trees.size[side[level]][:, None] for side in (trees.left, trees.right))
+                mean = (to_left * left + to_right * right) / np.maximum(to_left + to_right, 1)
+                known = np.isin(trees.feature[level], list(s))[:, None]
+                value[level] = np.where(known, np.where(is_left, left, right), mean)
+            out[s].append(np.cumsum(value[trees.roots], axis=0)[-1] / len(trees.roots))
+    return {s: np.concatenate(parts) for s, parts in out.items()}
 
 
 def shapley_values(values: dict[frozenset, np.ndarray], m: int) -> np.ndarray:
