@@ -8,8 +8,8 @@ Spark does the heavy lifting:
 
 * training rows: each tree draws its psi rows from all of the tenant's rows,
   those with the smallest hash of (seed, tree, record_id).  A hash threshold
-  first thins the rows to a few times psi for each tree, then a top-k (partial
-  limit before the shuffle) keeps psi, so no tenant is ever collected whole;
+  first thins the rows to somewhat more than psi for each tree, then a top-k
+  keeps psi, so no tenant is ever collected whole;
 * fitting: ``applyInPandas`` per tenant, giving a node table (one row
   per tree node);
 * scoring: ``cogroup`` of the rows and the node table on (tenant, salt),
@@ -52,7 +52,7 @@ MAX_SAMPLES = 256
 SEED = 42
 CONTAMINATION = 0.05
 MIN_ROWS = 20
-DRAWN_PER_TREE = 3 * MAX_SAMPLES  # expected, before the smallest hashes are kept
+DRAWN_PER_TREE = MAX_SAMPLES + 8 * 16  # expected, before the smallest hashes are kept: eight standard deviations more
 ROWS_PER_GROUP = 100_000
 EULER_GAMMA = 0.5772156649015329
 
@@ -228,7 +228,8 @@ def training_rows(rows: DataFrame) -> DataFrame:
     drawn = rows.join(sizes, "company_id").select("company_id", "record_id", *FEATURES, F.inline(F.filter(
         draws, lambda d: F.pmod(d["_h"], F.lit(1 << 40)) < share * float(1 << 40))))
     order = [F.pmod(F.col("_h"), F.lit(1 << 40)), F.col("record_id"), *[F.col(c) for c in FEATURES]]
-    return top_k(drawn, ["company_id", "tree"], order, MAX_SAMPLES, rank_col="_r").select(
+    # a tenant's draws are few whatever its size, so they meet once, for choosing and for growing trees
+    return top_k(drawn.repartition("company_id"), ["company_id", "tree"], order, MAX_SAMPLES, rank_col="_r").select(
         "company_id", "tree", "record_id", *FEATURES)
 
 
