@@ -8,6 +8,8 @@ so a tenant holding a third of all rows costs no more memory than a small one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,16 @@ QUANTILE_ACCURACY = 10000    # rank error of at most 1 / accuracy of the group s
 
 
 def approx_active_customers(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per tenant and month, with the exact row count."""
+    """Estimated distinct buying customers per tenant and month, with the exact row count.
+
+    A sketch grows with its group up to a fixed size, so the many small groups
+    of many small tenants take little memory.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))  # log2 of the sketch's registers
     rows = wh.ledger.filter(F.col("txn_date").isNotNull() & F.col("customer_id").isNotNull())
     return rows.groupBy("company_id", month_start("txn_date").alias("month_start")).agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(size))).cast("double").alias("active_customers_estimate"))
 
 
 def approx_clv_tiers(wh: Warehouse, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 import tempfile
 from decimal import Decimal
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -213,3 +214,17 @@ def test_trees_of_a_tenant_grow_together_as_they_do_alone():
     x = rows[list(forest.FEATURES)].to_numpy(dtype=float)
     trees = [forest.path_lengths(tree, x) for _, tree in model.groupby("tree")]
     assert np.allclose(forest.path_lengths(model, x), np.mean(trees, axis=0))
+
+
+def test_customer_sketches_of_small_groups_are_small(spark):
+    from pyspark.sql import functions as F
+
+    from tenantwise.operators.approx import approx_active_customers
+
+    ledger = spark.range(60000).select(F.when(F.col("id") < 50000, 0).otherwise(F.col("id") % 1000).alias("company_id"), F.lit("2026-01-05").cast("timestamp_ntz").alias("txn_date"),
+                                       (F.col("id") % 20000).alias("customer_id"))
+    found = {r.company_id: r for r in approx_active_customers(SimpleNamespace(ledger=ledger)).collect()}
+    assert abs(found[0].active_customers_estimate - 20000) < 1000 and found[0].exact_rows == 50000 + 10
+    assert all(found[t].active_customers_estimate == 10 for t in range(1, 1000))
+    plan = approx_active_customers(SimpleNamespace(ledger=ledger))._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan  # one sketch is held at a time once groups are many
