@@ -21,14 +21,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.score_quality(docs, model, keep=True).where("predicted = 1").select(docs.columns)
 
 
+#: How sure the network must be to overrule the language that a document is named with.
+SURE = 0.8
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a letter.  The network fills in a missing ``lang`` and rejects nothing.
+    """Documents with a letter whose text is in the language they are named with.  A missing ``lang`` is filled in.
 
-    Where it has no answer, as when no document names a language to learn, a missing ``lang`` stays null.
+    A document goes if the network is sure of another language.  Where it has
+    no answer, as when no document names a language to learn, documents stay
+    and a missing ``lang`` stays null.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(lettered, language.train_language(lettered), keep=True)
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))).select(docs.columns)
+    heard = F.nullif(F.col("lang_pred"), F.lit(language.UNKNOWN))
+    misnamed = F.coalesce((heard != F.col("lang")) & (F.col("score") >= SURE), F.lit(False))
+    return found.where(~misnamed).withColumn("lang", F.coalesce("lang", heard)).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,14 @@ def test_null_and_repeated_ids_lose_no_text(spark):
     docs = documents(spark, [(None, alone, "en"), (7, other, "en"), (7, third, "en"), (9, other, "en"), (3, third, "en"), (None, third, "en")]).repartition(3)
     found = corpus_pipeline.keep_distinct(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id) for r in found) == [(third, 3), (alone, None), (other, 7)]
+
+
+def test_document_named_with_another_language_goes(spark, monkeypatch):
+    # made-up answers of the network: (language, how sure) by document
+    heard = {1: ("en", 0.99), 2: ("de", 0.95), 3: ("de", 0.5), 4: ("de", 0.95), 5: ("und", 0.95)}
+    answers = spark.createDataFrame([(i, *a) for i, a in heard.items()], "doc_id long, lang_pred string, score double")
+    monkeypatch.setattr(corpus_pipeline.language, "train_language", lambda docs: None)
+    monkeypatch.setattr(corpus_pipeline.language, "identify_language", lambda docs, model, keep: docs.join(answers, "doc_id"))
+    docs = documents(spark, [(i, "Some text.", None if i == 4 else "en") for i in heard])
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_identified(spark, docs, "").collect()}
+    assert found == {1: "en", 3: "en", 4: "de", 5: "en"}
