@@ -2,12 +2,15 @@
 
 A wrapper is a regular expression without alternatives over tags and text
 slots, such as ``<body> <nav> ( <a> # </a> )+ </nav> <article> ( <p> # </p> )+
-</article> ( <div.ad> # </div> )? </body>``.  It describes a host; the main text
-is chosen by element names, class words and the share of links.
+</article> ( <div.ad> # </div> )? </body>``.  Slots whose text is the same on all
+pages of a host belong to its template; the main text comes from those that vary.
+Of these, element names, class words and the share of links tell adverts and
+comments from the article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -43,6 +46,8 @@ STATES = re.compile(r"(?:^|\s)(?:has|no|with|without)[_-]\S+", re.I)
 #: Elements around the text, whatever their class words say.
 FRAMES = frozenset("html body main article".split())
 MAIN = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
+#: Elements that hold a field of a page; headings, lists and tables belong to the field around them.
+HOLDERS = frozenset("html body div section main article td".split())
 SALTS = 16
 
 
@@ -57,7 +62,7 @@ class Slot:
 
 
 def slots(page: str) -> tuple[list[Slot], list[str]]:
-    """Text slots of a page, and its structure as tags and `#` for text."""
+    """Text slots of a page, and its structure as tags and, for text, `#` with the slot's path."""
     found: list[Slot] = []
     shape: list[str] = []
     open_: list[tuple[str, str]] = []  # tag, and how paths name it
@@ -66,8 +71,8 @@ def slots(page: str) -> tuple[list[Slot], list[str]]:
     def text(piece: str) -> None:
         if piece and not piece.isspace():
             found.append(Slot(path, block, links > 0, piece))
-            if not shape or shape[-1] != "#":
-                shape.append("#")
+            if not shape or shape[-1] != f"#{path}":
+                shape.append(f"#{path}")
         elif piece and found and found[-1].block == block:
             found[-1].text += " "
 
@@ -174,13 +179,28 @@ def beside_the_text(path: str) -> bool:
     return False
 
 
-def main_paths(stats: Iterable[tuple[str, int, int]]) -> list[str]:
-    """Paths that hold the main text of a host's pages without an article or main element.
+def field_of(path: str) -> str:
+    """The field that a slot is part of: the article or main element around it, or else the closest holder."""
+    steps = path.split("/")
+    tags = [step.partition(".")[0] for step in steps]
+    for i, tag in enumerate(tags):
+        if tag in ("article", "main"):
+            return "/".join(steps[: i + 1])
+    while tags and tags[-1] not in HOLDERS:
+        tags.pop()
+    return "/".join(steps[: len(tags)])
 
-    From (path, characters, characters in links) over all of its pages: those
-    that aren't mostly links, never those beside the text.
+
+def digest(texts: Iterable[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(" ".join(t.split()) for t in texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def main_paths(slots_: Iterable[tuple[str, int, int, bool]]) -> list[str]:
+    """Which of a wrapper's slots hold main text, out of (path, characters, characters in links, whether it varies).
+
+    Those that vary from page to page, unless they are beside the text or, outside of articles, mostly links.
     """
-    return sorted(p for p, n, k in stats if 2 * k <= n and not MAIN.search(p) and not beside_the_text(p))
+    return sorted(p for p, n, k, varies in slots_ if varies and (2 * k <= n or MAIN.search(p)) and not beside_the_text(p))
 
 
 def host_of(url: str) -> F.Column:
@@ -188,7 +208,11 @@ def host_of(url: str) -> F.Column:
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """(host, wrapper, paths) for every host: the expression that all of its pages follow, and where those without an article have their text.
+    """(host, wrapper, paths) for every host: the expression that all of its pages follow, and which of its slots hold main text.
+
+    A slot belongs to the template if its field has one text on pages that
+    otherwise differ.  Copies of a page don't tell, nor does a slot that only
+    one page has: these count as varying.
 
     Structures are counted before they meet, so a host's millions of pages
     become its few distinct structures; these are aligned in SALTS portions
@@ -199,18 +223,27 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
             seen: dict[tuple[str, str, str], list[int]] = {}
             for host, source in zip(part.column("host").to_pylist(), part.column("page").to_pylist(), strict=True):
                 found, shape = slots(source or "")
-                seen.setdefault((host, "structure", "\n".join(folded(shape))), [0, 0])[0] += 1
+                seen.setdefault((host, "structure", "\n".join(folded(shape))), [0] * 6)[0] += 1
+                found = [s for s in found if not beside_the_text(s.path)]
+                fields: dict[str, list[str]] = {}
+                for s in found:
+                    fields.setdefault(field_of(s.path), []).append(s.text)
+                own, whole_page = {f: digest(texts) for f, texts in fields.items()}, digest(s.text for s in found)
                 for s in found:
-                    sums = seen.setdefault((host, "path", s.path), [0, 0])
+                    field = own[field_of(s.path)]
+                    sums = seen.setdefault((host, "slot", s.path), [0, 0, field, field, whole_page, whole_page])
                     sums[0] += len(s.text)
                     sums[1] += len(s.text) * s.linked
+                    sums[2:] = min(sums[2], field), max(sums[3], field), min(sums[4], whole_page), max(sums[5], whole_page)
             keys = list(zip(*seen, strict=True)) or [(), (), ()]
-            sums = list(zip(*seen.values(), strict=True)) or [(), ()]
-            yield pa.RecordBatch.from_arrays([*(pa.array(k, pa.string()) for k in keys), *(pa.array(s, pa.int64()) for s in sums)], list("abcde"))
+            sums = list(zip(*seen.values(), strict=True)) or [()] * 6
+            yield pa.RecordBatch.from_arrays([*(pa.array(k, pa.string()) for k in keys), *(pa.array(s, pa.int64()) for s in sums)], list("abcdefghi"))
 
     known = saved(
-        pages.select(host_of(url).alias("host"), F.col(page).alias("page")).mapInArrow(summary, "host string, kind string, value string, n long, linked long")
-        .groupBy("host", "kind", "value").agg(F.sum("n").alias("n"), F.sum("linked").alias("linked")),
+        pages.select(host_of(url).alias("host"), F.col(page).alias("page")).mapInArrow(
+            summary, "host string, kind string, value string, n long, linked long, low long, high long, first_page long, last_page long")
+        .groupBy("host", "kind", "value").agg(
+            F.sum("n").alias("n"), F.sum("linked").alias("linked"), ((F.min("low") != F.max("high")) | (F.min("first_page") == F.max("last_page"))).alias("varies")),
         "structures",
     )
 
@@ -222,23 +255,27 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
         return pd.DataFrame({"host": [group["host"].iloc[0]], "value": ["\n".join(wrapper)]})
 
     portions = known.where("kind = 'structure'").select("host", "value").groupBy("host", F.pmod(F.xxhash64("value"), F.lit(SALTS))).applyInPandas(align, "host string, value string")
-    whole = portions.groupBy("host").applyInPandas(align, "host string, value string").select("host", F.translate("value", "\n", " ").alias("wrapper"))
+    whole = saved(portions.groupBy("host").applyInPandas(align, "host string, value string"), "host-wrappers")
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "paths": [main_paths(zip(group["value"], group["n"], group["linked"], strict=True))]})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "paths": [main_paths(zip(group["value"], group["n"], group["linked"], group["varies"], strict=True))]})
 
-    paths = known.where("kind = 'path'").select("host", "value", "n", "linked").groupBy("host").applyInPandas(choose, "host string, paths array<string>")
-    return whole.join(paths, "host", "left")
+    in_wrapper = whole.select("host", F.explode(F.array_distinct(F.regexp_extract_all("value", F.lit(r"(?:^|\s)#(\S*)"), F.lit(1)))).alias("value"))
+    paths = known.where("kind = 'slot'").join(in_wrapper, ["host", "value"]).select("host", "value", "n", "linked", "varies").groupBy("host").applyInPandas(choose, "host string, paths array<string>")
+    wrapper = F.regexp_replace(F.translate("value", "\n", " "), r"(^| )#\S*", "$1#")
+    return whole.select("host", wrapper.alias("wrapper")).join(paths, "host", "left")
 
 
 def text_of(page: str | None, paths: frozenset[str]) -> str:
     """A page's main text: each block's on a line.
 
-    It is what the page has within article or main elements; without any, what
-    it has at its host's ``paths``; and if these are empty too, as on a text
-    page among lists of links, what it has where its own text isn't mostly links.
+    It is what the page has in the slots at ``paths``, within article or main
+    elements if there are any.  Where these are empty, as on a text page among
+    lists of links or a notice that a host repeats as a page of its own, it is
+    what the page has where its own text isn't mostly links.
     """
     left = [s for s in slots(page or "")[0] if not beside_the_text(s.path)]
+    varying = [s for s in left if s.path in paths]
 
     def joined(chosen: Iterable[Slot]) -> str:
         blocks: dict[int, str] = {}
@@ -247,7 +284,7 @@ def text_of(page: str | None, paths: frozenset[str]) -> str:
         lines = (" ".join(html.unescape(b).split()) for b in blocks.values())
         return "\n".join(x for x in lines if x)
 
-    found = joined(s for s in left if MAIN.search(s.path)) or joined(s for s in left if s.path in paths)
+    found = joined(s for s in varying if MAIN.search(s.path)) or joined(varying) or joined(s for s in left if MAIN.search(s.path))
     if found or not left:
         return found
     linked: Counter[str] = Counter()
@@ -259,8 +296,9 @@ def text_of(page: str | None, paths: frozenset[str]) -> str:
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """(key, url, text) of every page: its main text, one line for each block, without markup and what stands beside it.
 
-    Null and empty pages give an empty text.  Menus and
-    notices with neutral names and few links can count as main text.  Repeated keys stay separate rows; further
+    The text comes from those slots of the host's wrapper that vary from page
+    to page.  Null and empty pages give an empty text.  Adverts that change,
+    with neutral names and few links, can count as main text.  Repeated keys stay separate rows; further
     columns are ignored; an empty table gives an empty result.
     """
     wrappers = saved(infer_wrappers(pages, url, page).select("host", "paths"), "wrappers")

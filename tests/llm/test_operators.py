@@ -259,6 +259,18 @@ def test_pages_of_other_templates_keep_their_text(spark):
     assert {r.page_id: r.text for r in found} == {m[0]: m[3] for m in made}
 
 
+def test_text_comes_from_slots_that_vary_between_pages(spark):
+    def body(i):
+        return f'<div class="x1"><p>We have moved to a new house.</p></div><div class="x2"><h2>Summary</h2><p>Story {i}</p></div><div class="x3">All prices include tax.</div>'
+
+    made = [(i, *page("a.example", i, body(i)), f"Summary\nStory {i}") for i in range(5)]
+    # one page under two addresses, and a page whose text a host repeats beside other menus: nothing tells a template here
+    made += [(10 + i, *page("b.example", 1, "<div><p>Only story</p></div>"), "Only story") for i in range(2)]
+    made += [(20 + i, *page("c.example", i, f"<nav>Menu {i}</nav><article><p>Same story</p></article>"), "Same story") for i in range(3)]
+    found = wrappers.extract_main_text(spark.createDataFrame([m[:3] for m in made], "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {m[0]: m[3] for m in made}
+
+
 def test_wrapper_has_repeated_and_optional_groups(spark):
     rows = [(i, *page("a.example", i, "<ul>" + "<li>x</li>" * (i + 1) + "</ul>" + "<p>y</p>" * (i % 2))) for i in range(4)]
     found = wrappers.infer_wrappers(spark.createDataFrame(rows, "page_id long, url string, html string")).first()
