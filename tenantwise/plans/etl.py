@@ -3,10 +3,11 @@
 ``run_etl`` reads the twelve raw tables with their declared schemas, cleans
 and masks them, builds the star schema and writes each table, replacing
 earlier output.  Fact tables are laid out by tenant and date: rows are
-range-partitioned on (company_id, date), so a large tenant spreads over many
-writer tasks instead of one, and each file is sorted by date, which gives
-Parquet row groups tight date statistics for pruning.  Readers then register
-views over the written tables and the row counts are verified from them.
+range-partitioned on (company_id, date) and sorted, so a large tenant spreads
+over many files, many small ones share a file, and Parquet's statistics let a
+reader skip other tenants and days.  The number of files so follows the data,
+not the number of tenants.  Readers then register views over the written
+tables and the row counts are verified from them.
 """
 
 from __future__ import annotations
@@ -69,16 +70,14 @@ def write_table(df: DataFrame, path: str, tenant_col: str | None, date_col: str
     keys = [c for c in (tenant_col, date_col) if c]
     out = df
     if keys:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if tenant_col:
-        writer = writer.partitionBy(tenant_col)
-    writer.parquet(path)
+        # without a number, adaptive execution puts small ranges together
+        ranges = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+        out = ranges.sortWithinPartitions(*keys)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def read_warehouse(spark: SparkSession, target: str, names=None) -> dict[str, DataFrame]:
-    """The written tables with their own types, also where a folder holds no row or tenants are folder names."""
+    """The written tables with their own types, also where a folder holds no row."""
     schemas = {n: df.schema for n, df in star_tables(Warehouse(spark)).items()}
     return {n: spark.read.schema(schemas[n]).parquet(os.path.join(target, n)) for n in (names or WAREHOUSE_LAYOUT)}
 

@@ -171,6 +171,15 @@ def test_a_tenant_that_leaves_the_input_leaves_the_table(spark, tmp_path):
     assert [r.company_id for r in spark.read.parquet(f"{tmp_path}/t").collect()] == [1]
 
 
+def test_files_follow_the_data_and_not_the_number_of_tenants(spark, tmp_path):
+    from tenantwise.plans.etl import write_table
+
+    rows = spark.range(3000).selectExpr("id % 300 as company_id", "date_add(date'2026-01-01', cast(id % 7 as int)) as date")
+    write_table(rows, f"{tmp_path}/t", "company_id", "date")
+    assert 1 <= len(list(tmp_path.rglob("part-*"))) <= 8
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/t").collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_writing_jobs_change_their_tables(spark, data_dir, tmp_path):
     path = f"{data_dir}/sf0.001"
     read = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
