@@ -43,3 +43,11 @@ def test_overview_reads_each_fact_table_once(spark, data_dir, capsys):
     for column in ("order_item_id", "quantity", "booking_date", "recurring_flag", "closing_balance", "revenue_attributed"):
         assert sum(f"{column}:" in s for s in scans) <= 1, column
     assert sum("quantity:" in s for s in scans) == 1
+
+
+def test_revenue_cube_counts_customers_without_a_row_for_each_subset(spark, data_dir, capsys):
+    from tenantwise.operators import revenue_cube
+    from tenantwise.plans.warehouse import Warehouse
+
+    plan = _plan(capsys, revenue_cube.revenue_cube(Warehouse.load(spark, f"{data_dir}/sf0.001")))
+    assert "Expand" in plan and "distinct" not in plan
