@@ -47,7 +47,8 @@ def changed_rows(load: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         return rows.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*columns, "copies"))).alias("rows"))
 
     old = versions(stored.join(load.select(key).distinct(), key, "left_semi"))
-    new = versions(load).join(old.withColumnRenamed("rows", "old"), key, "left").where(~F.col("rows").eqNullSafe(F.col("old")))
+    # rows with one key are brought together once, for both groupings and the join
+    new = versions(load.repartition(key)).join(old.withColumnRenamed("rows", "old"), key, "left").where(~F.col("rows").eqNullSafe(F.col("old")))
     each = new.select(key, F.explode("rows").alias("r"))
     return each.select(key, *[F.col(f"r.{c}").alias(c) for c in columns], F.explode(F.sequence(F.lit(1), F.col("r.copies").cast("int"))).alias("_copy")).select(load.columns)
 
@@ -60,7 +61,7 @@ def merged(stored: DataFrame, changed: DataFrame, key: str, touched: Sequence[in
 def _write(df: DataFrame, store: str, table: str, buckets: int) -> None:
     """Put these buckets in place of the stored ones; other buckets' files stay."""
     (df.repartition(buckets, "bucket").sortWithinPartitions("bucket", "order_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{store}/{table}"))
+     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy("bucket").parquet(f"{store}/{table}"))
 
 
 def apply_load(store: str, orders: DataFrame, items: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -75,20 +76,21 @@ def apply_load(store: str, orders: DataFrame, items: DataFrame, buckets: int = B
     new = {"orders": cleaning.clean_orders(orders), "lines": cleaning.clean_order_items(items)}
     new = {name: df.where("order_id is not null").select("*", _bucket(buckets)) for name, df in new.items()}
     stored = {name: _read(df, store, name) for name, df in new.items()}
-    changed = {name: stored_once(changed_rows(df, stored[name], KEYS[name]), f"changed-{name}") for name, df in new.items()}
+    filled = {name: bool(df.take(1)) for name, df in stored.items()}
+    changed = {name: stored_once(changed_rows(df, stored[name], KEYS[name]) if filled[name] else df, f"changed-{name}") for name, df in new.items()}
     touched = sorted(r[0] for r in changed["orders"].select("bucket").union(changed["lines"].select("bucket")).distinct().collect())
-    after = {name: merged(stored[name], changed[name], KEYS[name], touched) for name in new}
+    # both are complete before anything replaces what they were read from
+    after = {name: stored_once(merged(stored[name], changed[name], KEYS[name], touched), f"staged-{name}") if filled[name] else changed[name] for name in new}
     fact = star.fact_sales(after["lines"], after["orders"]).select("*", _bucket(buckets))
     before = _read(fact, store, "fact_sales").where(F.col("bucket").isin(*touched)).groupBy("order_item_id").agg(F.first("status").alias("before"), F.lit(True).alias("known"))
-    staged = stored_once(fact.join(before, "order_item_id", "left"), "staged-sales")
+    lines = fact.select("order_item_id", "company_id", "status").join(before, "order_item_id", "left")
+    changes = stored_once(lines.groupBy("company_id").agg(
+        F.count_if(F.col("known").isNull()).alias("lines_added"), F.count_if(F.col("known") & ~F.col("before").eqNullSafe(F.col("status"))).alias("lines_updated")), "sales-changes")
     if touched:
-        # all three are complete before the first of them replaces what they were read from
-        ready = {name: stored_once(df, f"staged-{name}") for name, df in after.items()}
-        _write(staged.select(fact.columns), store, "fact_sales", buckets)
+        _write(fact, store, "fact_sales", buckets)
         for name in ("lines", "orders"):
-            _write(ready[name], store, name, buckets)
-    return staged.groupBy("company_id").agg(
-        F.count_if(F.col("known").isNull()).alias("lines_added"), F.count_if(F.col("known") & ~F.col("before").eqNullSafe(F.col("status"))).alias("lines_updated"))
+            _write(after[name], store, name, buckets)
+    return changes
 
 
 def stored_sales(spark: SparkSession, store: str) -> DataFrame:

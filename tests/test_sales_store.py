@@ -53,3 +53,10 @@ def test_report_has_tenants_without_changes(spark, tmp_path):
     changes = sales_store.apply_load(str(tmp_path), raw(spark, "shop_orders", []), raw(spark, "order_items", []), buckets=8)
     report = {r.company_id: tuple(r)[1:] for r in sales_store.change_report(spark, str(tmp_path), changes).collect()}
     assert {k: (v[0], v[1], float(v[2]), *v[3:]) for k, v in report.items()} == {1: (1, 1, 5.0, 0, 0), 2: (1, 0, 0.0, 0, 0)}
+
+
+def test_rows_of_a_load_are_brought_together_once(spark, capsys):
+    orders = raw(spark, "shop_orders", [order(1), order(2)])
+    sales_store.changed_rows(orders, orders.where("order_id = 1"), "order_id").explain()
+    by_all_columns = [x for x in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in x and "order_date" in x.split("hashpartitioning(")[1].split("]")[0]]
+    assert len(by_all_columns) <= 1  # that of the stored rows
