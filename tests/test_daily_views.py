@@ -21,11 +21,13 @@ def _made_up(spark):
 
 def test_repeated_orders_count_once_and_sum_each_time(spark):
     wh = _made_up(spark)
+    sales = {(r.company_id, r.date): tuple(r)[2:] for r in views.v_daily_sales(wh).collect()}
+    assert sales == {(1, DAY): (2, Decimal(40), Decimal(10), Decimal(30)), (2, DAY): (1, Decimal(16), Decimal(4), Decimal(12)), (1, None): (1, Decimal(12), Decimal(2), Decimal(10))}
     revenue = {(r.company_id, r.date): tuple(r)[2:] for r in views.v_daily_revenue(wh).collect()}
     assert revenue == {(1, DAY): (Decimal(40), Decimal(30), 2, 20.0, 75.0), (2, DAY): (Decimal(16), Decimal(12), 1, 16.0, 75.0)}
 
 
 def test_no_task_holds_a_table_of_distinct_orders(spark, capsys):
-    for view in (views.v_daily_revenue,):
+    for view in (views.v_daily_sales, views.v_daily_revenue):
         view(_made_up(spark)).explain("formatted")
         assert "distinct" not in capsys.readouterr().out
