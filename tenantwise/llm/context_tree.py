@@ -7,20 +7,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantwise.llm.common import SLICE_BYTES, saved, sorted_groups, text_slices
+from tenantwise.llm.common import SLICE_BYTES, saved, text_slices
 
 #: Bytes of context.  How often each context has each next byte is a table that grows with the corpus.
 DEPTH = 5
-#: Contexts that share this many nearest bytes go to one task: below 256**2 of them, whatever the corpus.
+#: Contexts that share this many nearest bytes are one tree and go to one task: below 256**2 of them, whatever the corpus.
 SHARED = 3
+#: Bits of a code below its shared bytes: rows hold these once and the rest of each code as four bytes.
+REST = 8 * (DEPTH + 1 - SHARED)
 #: Stands for the end of a text, where UTF-8 never has it; texts begin after line breaks, which no word holds.
 END, BEFORE = b"\xff", b"\n" * DEPTH
 #: Text whose words share one dictionary on their way to the counts.
 DICTIONARY_BYTES = 24 << 20
+#: Text that is scored at once, next to all that its stretch knows.
+SCORED_BYTES = 1 << 18
+#: Codes, of four bytes, that are weighed at once; a single tree may be larger.
+TREE_BYTES = 1 << 19
 
 
 def byte_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,19 +119,51 @@ def choices(codes: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
         yield each[new], np.bincount(node, n) - ones, ones, node, one
 
 
-def byte_chances(counts: DataFrame) -> DataFrame:
-    """(code, chance): log10 of each code's probability, out of how often (n) the training text has each.
+def packed(codes: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """Sorted codes and their values as one row for each tree: shared, codes and a column for each kind of value."""
+    shared = codes >> REST
+    starts = np.flatnonzero(np.concatenate([[True], shared[1:] != shared[:-1]])) if len(codes) else np.zeros(0, np.int64)
+    ends = np.append(starts, len(codes))
+    columns = {"shared": pa.array(shared[starts].astype(np.int32))}
+    for name, x in {"codes": (codes & (1 << REST) - 1).astype("<i4"), **values}.items():
+        columns[name] = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(x))])
+    return pa.RecordBatch.from_pydict(columns)
 
-    Trees of contexts with SHARED equal nearest bytes are weighed in one task
-    each.  What they earned adds up to the few short contexts above them,
-    whose table has a fixed bound: two bytes and a choice.
+
+def unpacked(column: pa.Array, kind: str) -> np.ndarray:
+    """The numbers of all rows of a packed column, one after the other."""
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
+
+
+def unpacked_codes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    sizes = pc.binary_length(rows.column("codes")).to_numpy(zero_copy_only=False) // 4
+    return np.repeat(rows.column("shared").to_numpy().astype(np.int64) << REST, sizes) | unpacked(rows.column("codes"), "<i4")
+
+
+def _summed_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each tree out of those of all stretches, sorted by tree; only the last tree waits for more."""
+    codes, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for part in text_slices(batches, "codes"):
+        codes, at = np.unique(np.concatenate([codes, unpacked_codes(part)]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([n, unpacked(part.column("n"), "<i8")]), len(codes)).astype(np.int64)
+        last = np.searchsorted(codes, codes[-1] >> REST << REST) if len(codes) else 0
+        yield packed(codes[:last], n=n[:last])
+        codes, n = codes[last:], n[last:]
+    yield packed(codes, n=n)
+
+
+def byte_chances(trees: DataFrame) -> DataFrame:
+    """(shared, codes, chance): log10 of each code's probability, out of how often (n) the training text has each.
+
+    Each row is a whole tree of contexts with SHARED equal nearest bytes and is
+    weighed by itself.  What the trees earned adds up to the few short contexts
+    above them, whose table has a fixed bound: two bytes and a choice.
     """
-    trees = counts.withColumn("shared", F.shiftright("code", 8 * (DEPTH + 1 - SHARED))).repartition("shared").sortWithinPartitions("shared", "code")
     depths = range(DEPTH, SHARED - 1, -1)
 
     def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for table, _ in sorted_groups(batches, ["shared"]):
-            yield table.column("code").to_numpy(), table.column("n").to_numpy()
+        for part in text_slices(batches, "codes", TREE_BYTES):
+            yield unpacked_codes(part), unpacked(part.column("n"), "<i8")
 
     def earned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, n in groups(batches):
@@ -137,7 +176,7 @@ def byte_chances(counts: DataFrame) -> DataFrame:
     short = sums.orderBy("key").toArrow()
     short_keys, zeros, ones, below = (short.column(c).to_numpy() for c in ("key", "zeros", "ones", "below"))
     tiers = weigh(short_keys, zeros, ones, range(SHARED - 1, -1, -1), below)
-    above = counts.sparkSession.sparkContext.broadcast((short_keys, *mix(tiers, np.zeros(len(tiers[-1].keys)), np.ones(len(tiers[-1].keys)))))
+    above = trees.sparkSession.sparkContext.broadcast((short_keys, *mix(tiers, np.zeros(len(tiers[-1].keys)), np.ones(len(tiers[-1].keys)))))
 
     def chances(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, mixed, going = above.value
@@ -148,31 +187,66 @@ def byte_chances(counts: DataFrame) -> DataFrame:
                 at = np.searchsorted(keys, shortened(tiers[-1].keys, SHARED - 1))
                 chance = mix(tiers, mixed[at], going[at])[0][node]
                 total += np.log10(np.where(one, chance, 1 - chance))
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(total)], ["code", "chance"])
+            yield packed(codes, chance=total)
+
+    return trees.mapInArrow(chances, "shared int, codes binary, chance binary")
 
-    return trees.mapInArrow(chances, "code long, chance double")
 
+def _looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stretch's codes with their chances; rows are sorted by tree, and the tree's own row, without a part, comes first."""
+    codes, chances = np.zeros(0, np.int64), np.zeros(0)
+    for rows in text_slices(batches, "codes"):
+        own = rows.filter(pc.is_null(rows.column("part")))
+        codes, chances = np.concatenate([codes, unpacked_codes(own)]), np.concatenate([chances, unpacked(own.column("chance"), "<f8")])
+        asked = rows.filter(pc.is_valid(rows.column("part")))
+        found = chances[np.searchsorted(codes, unpacked_codes(asked))]
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(asked.column("codes")).to_numpy(zero_copy_only=False) * 2)]).astype(np.int32)
+        column = pa.BinaryArray.from_buffers(pa.binary(), asked.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(found)])
+        yield pa.RecordBatch.from_arrays([asked.column("part"), asked.column("shared"), asked.column("codes"), column], ["part", "shared", "codes", "chance"])
+        if rows.num_rows:
+            last = np.searchsorted(codes, rows.column("shared")[-1].as_py() << REST)
+            codes, chances = codes[last:], chances[last:]
 
-def spelled(words: list[bytes], line: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """Documents out of their words' numbers, a space between words: about SLICE_BYTES at once, and the first one's place."""
+
+def compressed(data: bytes) -> bytes:
+    """The data's length and then its zstd form."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def opened(value: pa.BinaryScalar) -> bytes:
+    data = value.as_py()
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def spelled(words: list[bytes], line: np.ndarray, sizes: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Documents out of their words' numbers, a space between words: about ``most`` bytes at once, and the first one's place."""
     first, texts, held, start = 0, [], 0, 0
     for i, size in enumerate(sizes.tolist()):
         texts.append(b" ".join(map(words.__getitem__, line[start : start + size].tolist())))
         start, held = start + size, held + len(texts[-1])
-        if held > SLICE_BYTES:
+        if held > most:
             yield first, texts
             first, texts, held = i + 1, [], 0
     if texts:
         yield first, texts
 
 
+def _listed_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each word of a stretch's dictionary: its place there, and how often training texts have it."""
+    for batch in batches:
+        for part, words, times in zip(*(batch.column(c) for c in ("part", "words", "times")), strict=True):
+            words = pa.array(opened(words).split(), pa.binary()).cast(pa.string())
+            rows = [pa.array(np.full(len(words), part.as_py(), np.int64)), pa.array(np.arange(len(words), dtype=np.int32)), words, times.values]
+            yield pa.RecordBatch.from_arrays(rows, ["part", "place", "word", "times"])
+
+
 def _counted_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each stretch's distinct codes, and how often its training documents have them."""
     for batch in batches:
         for i in range(batch.num_rows):
             part, learned, sizes, line, words = (batch.column(c)[i] for c in ("part", "learned", "sizes", "line", "words"))
-            learned, found = learned.values.to_numpy(zero_copy_only=False).astype(bool), []
-            for first, texts in spelled(words.values.cast(pa.binary()).to_pylist(), np.frombuffer(line.as_buffer(), "<i4"), sizes.values.to_numpy()):
+            learned, sizes, found = learned.values.to_numpy(zero_copy_only=False).astype(bool), sizes.values.to_numpy(), []
+            for first, texts in spelled(opened(words).split(), np.frombuffer(opened(line), "<i4"), sizes):
                 codes, own = byte_codes(texts)
                 used = np.repeat(learned[first : first + len(texts)], own)
                 found.append(np.unique(codes[used], return_counts=True))
@@ -180,7 +254,8 @@ def _counted_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 found.append((rest, np.zeros(len(rest), np.int64)))
             codes, at = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
             n = np.bincount(at, np.concatenate([n for _, n in found]), len(codes)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), part.as_py(), np.int64)), pa.array(codes), pa.array(n)], ["part", "code", "n"])
+            trees = packed(codes, n=n)
+            yield trees.append_column("part", pa.array(np.full(trees.num_rows, part.as_py(), np.int64)))
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,11 +288,10 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
             for x in used:
                 np.add.at(times, x, 1)
             line = np.concatenate(lines)
-            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             columns = {
                 "part": pa.array([part_id << 32 | number], pa.int64()), "keys": pa.array([keys], pa.list_(rows_key)), "learned": pa.array([learned], pa.list_(pa.bool_())),
-                "sizes": pa.array([[len(x) for x in lines]], pa.list_(pa.int64())), "line": pa.BinaryArray.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, line.nbytes], np.int32)), pa.py_buffer(line)]),
-                "words": one(pa.array(list(words), pa.binary()).cast(pa.string())), "times": one(pa.array(times)),
+                "sizes": pa.array([[len(x) for x in lines]], pa.list_(pa.int64())), "line": pa.array([compressed(line.tobytes())], pa.binary()),
+                "words": pa.array([compressed(b" ".join(words))], pa.binary()), "times": pa.array([times], pa.list_(pa.int64())),
             }
             return pa.RecordBatch.from_pydict(columns)
 
@@ -239,39 +313,48 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         if keys:
             yield row()
 
-    schema = f"part long, keys array<{kind}>, learned array<boolean>, sizes array<long>, line binary, words array<string>, times array<long>"
+    schema = f"part long, keys array<{kind}>, learned array<boolean>, sizes array<long>, line binary, words binary, times array<long>"
     parts = saved(rows.mapInArrow(dictionaries, schema), "dictionaries")
-    each = parts.select("part", F.posexplode(F.arrays_zip("words", "times")).alias("place", "w")).select("part", "place", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-    counts = saved(each.groupBy("word").agg(F.sum("times").alias("c")), "word-counts")
+    each = parts.select("part", "words", "times").mapInArrow(_listed_words, "part long, place int, word string, times long")
+    same = Window.partitionBy("word")  # a row for each stretch that has the word; the first one counts it
+    each = each.select("part", "place", "times", F.sum("times").over(same).alias("c"), (F.min("part").over(same) == F.col("part")).alias("first"))
+    found = each.groupBy("part").agg(F.array_sort(F.collect_list(F.struct("place", "c"))).alias("found"), F.sum("times").alias("words"), F.count_if(F.col("first") & (F.col("c") > 0)).alias("kinds"))
+    found = saved(found.select("part", F.col("found.c").alias("c"), "words", "kinds"), "word-counts")
+    words, kinds = found.select(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     ends = parts.select(F.coalesce(F.sum(F.size(F.filter("learned", lambda x: x))), F.lit(0))).first()[0]
-    words, kinds = counts.select(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     total, distinct = words + ends, kinds + (ends > 0)
-    found = each.join(counts, "word").groupBy("part").agg(F.array_sort(F.collect_list(F.struct("place", "c"))).alias("found")).select("part", F.col("found.c").alias("c"))
 
-    codes = saved(parts.select("part", "learned", "sizes", "line", "words").mapInArrow(_counted_codes, "part long, code long, n long"), "byte-codes")
-    chances = saved(byte_chances(saved(codes.groupBy("code").agg(F.sum("n").alias("n")), "byte-counts")), "byte-chances")
+    codes = saved(parts.select("part", "learned", "sizes", "line", "words").mapInArrow(_counted_codes, "shared int, codes binary, n binary, part long"), "byte-codes")
+    by_tree = codes.select("shared", "codes", "n").repartition("shared").sortWithinPartitions("shared")
+    chances = byte_chances(saved(by_tree.mapInArrow(_summed_trees, "shared int, codes binary, n binary"), "byte-counts"))
+    asked = codes.select("part", "shared", "codes").unionByName(chances, allowMissingColumns=True).repartition("shared").sortWithinPartitions("shared", F.asc_nulls_first("part"))
+    known = asked.mapInArrow(_looked_up, "part long, shared int, codes binary, chance binary")
 
     def add_up(stretch: pa.Table, known_codes: pa.Table) -> pa.Table:
         keys, learned, sizes, line, words, c = (stretch.column(n)[0] for n in ("keys", "learned", "sizes", "line", "words", "c"))
         c = c.values.to_numpy().astype(float) if c.is_valid else np.zeros(0)
-        sizes, line = sizes.values.to_numpy(), np.frombuffer(line.as_buffer(), "<i4")
-        doc = np.repeat(np.arange(len(sizes)), sizes)
-        known = np.bincount(doc, c[line] > 0, len(sizes)).astype(np.int64) + (ends > 0)
-        base = np.bincount(doc, np.log10(c + 1)[line], len(sizes)) + np.log10(ends + 1) - (sizes + 1) * np.log10(total + distinct + 1)
-        code, chance = known_codes.column("code").to_numpy(), known_codes.column("chance").to_numpy()
+        logs, sizes, line = np.log10(c + 1), sizes.values.to_numpy(), np.frombuffer(opened(line), "<i4")
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        code, chance = unpacked_codes(known_codes), unpacked(known_codes.column("chance").combine_chunks(), "<f8")
         order = np.argsort(code)
         code, chance = code[order], chance[order]
-        scores = []
-        for _, texts in spelled(words.values.cast(pa.binary()).to_pylist(), line, sizes):
+        known, base, scores = [], [], []
+        for first, texts in spelled(opened(words).split(), line, sizes, SCORED_BYTES):
+            end = first + len(texts)
+            used, doc = line[starts[first] : starts[end]], np.repeat(np.arange(len(texts)), sizes[first:end])
+            known.append(np.bincount(doc, c[used] > 0, len(texts)))
+            base.append(np.bincount(doc, logs[used], len(texts)))
             own, lengths = byte_codes(texts)
             order = np.argsort(own)  # a sorted search stays in the processor's cache
             each = np.empty(len(own))
             each[order] = chance[np.searchsorted(code, own[order])]
             scores.append(np.add.reduceat(each, np.cumsum(lengths) - lengths))
+        known = np.concatenate(known).astype(np.int64) + (ends > 0)
+        base = np.concatenate(base) + np.log10(ends + 1) - (sizes + 1) * np.log10(total + distinct + 1)
         return pa.table([
             keys.values, pa.array([not x for x in learned.as_py()], pa.bool_()), pa.array(sizes + 1), pa.array(known), pa.array(np.full(len(sizes), total, np.int64)), pa.array(base), pa.array(np.concatenate(scores)),
         ], [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    stretches = parts.drop("times").join(found, "part", "left").groupBy("part")
-    return stretches.cogroup(codes.join(chances, "code").select("part", "code", "chance").groupBy("part")).applyInArrow(
+    stretches = parts.drop("times").join(found.select("part", "c"), "part", "left").groupBy("part")
+    return stretches.cogroup(known.groupBy("part")).applyInArrow(
         add_up, f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

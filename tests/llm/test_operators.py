@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -411,3 +412,12 @@ def test_byte_network_slopes_match_differences():
         down = net.gradients(text, target, weight)[0]
         values[at] = old
         assert (up - down) / 2e-3 == pytest.approx(slope[at], rel=0.05, abs=1e-3)
+
+
+def test_contexts_travel_as_one_row_for_each_tree(spark, docs):
+    folder = Path(spark.sparkContext.getConf().get("spark.checkpoint.dir"))
+    earlier = set(folder.glob("byte-codes-*"))
+    context_tree.score_texts(docs, F.col("doc_id") % 4 == 1)
+    stored = spark.read.parquet(*map(str, set(folder.glob("byte-codes-*")) - earlier))
+    trees = stored.select("part", "shared").distinct().count()
+    assert stored.count() == trees < stored.agg(F.sum(F.length("codes") / 4)).first()[0]
