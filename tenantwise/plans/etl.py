@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,7 @@ WAREHOUSE_LAYOUT = {
     "fact_cash_balances": ("company_id", "date"),
     "customer_metrics": (None, "last_order_date"),
 }
+TABLES_AT_ONCE = 4
 
 
 def star_tables(wh: Warehouse) -> dict[str, DataFrame]:
@@ -76,6 +80,19 @@ def write_table(df: DataFrame, path: str, tenant_col: str | None, date_col: str
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
+def write_tables(tables: Mapping[str, DataFrame], target: str) -> None:
+    """Write warehouse tables to their folders, several at once.
+
+    One table's last tasks leave most cores idle; the next tables' tasks use
+    them meanwhile.
+    """
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        writes = [pool.submit(inheritable_thread_target(df.sparkSession)(partial(write_table, df, os.path.join(target, name), *WAREHOUSE_LAYOUT[name])))
+                  for name, df in tables.items()]
+    for write in writes:
+        write.result()
+
+
 def read_warehouse(spark: SparkSession, target: str, names=None) -> dict[str, DataFrame]:
     """The written tables with their own types, also where a folder holds no row."""
     schemas = {n: df.schema for n, df in star_tables(Warehouse(spark)).items()}
@@ -91,9 +108,7 @@ def run_etl(spark: SparkSession, source: str, target: str | None = None, fmt: st
     """Load the warehouse from raw tables and return ``table, row_count`` read back from it."""
     target = target or scratch_dir(spark, "warehouse")
     wh = Warehouse.load(spark, source, fmt)
-    for name, df in star_tables(wh).items():
-        tenant_col, date_col = WAREHOUSE_LAYOUT[name]
-        write_table(df, os.path.join(target, name), tenant_col, date_col)
+    write_tables(star_tables(wh), target)
     written = read_warehouse(spark, target)
     register_views(written)
     return quality.verify_load(written)

@@ -19,6 +19,14 @@ def test_dates_parse_strictly(spark):
     assert all(r.ts is None and r.d is None for r in got[2:])
 
 
+def test_years_out_of_range_are_null_and_end_no_job(spark):
+    texts = ["+99999999999-01-01", "+300000-01-01 00:00:00", "+12026-01-05", "-0044-03-15", "2026-01-05 10:20:3Z", "2026-01-05\n"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, s string")
+    got = df.orderBy("i").select(parse_timestamp("s").cast("string").alias("ts"), parse_date("s").cast("string").alias("d")).collect()
+    assert [r.ts for r in got] == [None, None, "+12026-01-05 00:00:00", "-0044-03-15 00:00:00", None, None]
+    assert [r.d for r in got] == [None, None, "+12026-01-05", "-0044-03-15", None, None]
+
+
 def test_period_boundary_day():
     # as_of 2024-01-10 12:00 minus 7 days is 2024-01-03 12:00: the 3rd is out, the 4th in
     assert first_included_day("last_7_days", "2024-01-10 12:00:00") == dt.date(2024, 1, 4)

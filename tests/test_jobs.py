@@ -1,5 +1,6 @@
 import os
 import tempfile
+import threading
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -180,6 +181,20 @@ def test_files_follow_the_data_and_not_the_number_of_tenants(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/t").collect())) == sorted(map(tuple, rows.collect()))
 
 
+def test_warehouse_tables_are_written_side_by_side(spark, data_dir, tmp_path, monkeypatch):
+    both, write = threading.Barrier(2, timeout=60), etl.write_table
+
+    def write_together(df, path, *layout):
+        if path.endswith(("dim_customers", "dim_products")):
+            both.wait()  # fails unless the other table's write has begun
+        write(df, path, *layout)
+
+    monkeypatch.setattr(etl, "write_table", write_together)
+    counts = {r.table: r.row_count for r in etl.run_etl(spark, f"{data_dir}/sf0.001", str(tmp_path)).collect()}
+    assert counts.keys() == etl.WAREHOUSE_LAYOUT.keys()
+    assert counts["dim_products"] == spark.read.parquet(f"{data_dir}/sf0.001/products.parquet").count()
+
+
 def test_writing_jobs_change_their_tables(spark, data_dir, tmp_path):
     path = f"{data_dir}/sf0.001"
     read = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
